@@ -1,10 +1,9 @@
 """Column profiles: missing values, histograms and box-plot statistics.
 
-Quantiles are computed per group without collecting a group into one place. Exact quantiles first
-count each distinct value per group (a partial aggregate, so hot groups are reduced map-side) and
-then run ``percentile`` with those counts as frequencies: its state is one entry per distinct
-value, not per row. For columns with unbounded distinct values the approximate variant uses a
-fixed-size quantile sketch per group instead.
+Quantiles are computed per group without collecting a group into one place. Exact quantiles
+count each distinct value per group (a partial aggregate, so hot groups are reduced map-side),
+bracket each wanted order statistic with a quantile sketch, and rank only the few distinct values
+inside the bracket. The approximate variant stops at the sketch.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -69,6 +69,112 @@ def _whiskers(values: DataFrame, stats: DataFrame, keys: Sequence[str], weight:
     )
 
 
+def exact_quantiles(
+    long: DataFrame,
+    keys: Sequence[str],
+    probs: Sequence[float] = QUARTILES,
+    accuracy: int = 10000,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Exact linearly interpolated quantiles (position (n-1)p) of ``value`` per group of ``keys``.
+
+    No task ever holds a whole group. A quantile sketch per group brackets each wanted order
+    statistic between two values whose ranks are known to lie on either side of it; one
+    aggregate counts the values below each bracket exactly; only the distinct values inside a
+    bracket (about 4n/accuracy of them) are then ranked with a window. A bracket that fails its
+    rank check falls back to the full value range, so the result is always exact.
+    """
+    if not keys:
+        whole = F.lit(0).alias("_all")
+        out = exact_quantiles(
+            long.select(whole, "value"),
+            ["_all"],
+            probs,
+            accuracy,
+            counts.select(whole, "value", "cnt") if counts is not None else None,
+        )
+        return out.drop("_all")
+    keys = list(keys)
+    counts = counts if counts is not None else long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    margin = 4.0 / accuracy
+    edges = [max(p - margin, 0.0) for p in probs] + [min(p + margin, 1.0) for p in probs]
+    sketch = long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", edges, accuracy).alias("edge")
+    )
+    k = len(probs)
+    brackets = sketch.select(
+        *keys,
+        "n",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("qi"),
+                        F.lit(float(p)).alias("p"),
+                        F.col("edge")[i].alias("lo"),
+                        F.col("edge")[k + i].alias("hi"),
+                    )
+                    for i, p in enumerate(probs)
+                ]
+            )
+        ).alias("b"),
+    ).select(*keys, "n", "b.*")
+    pos = (F.col("n") - 1).cast("double") * F.col("p")
+    brackets = brackets.withColumn("r0", F.floor(pos).cast("bigint")).withColumn(
+        "r1", F.least(F.col("r0") + 1, F.col("n") - 1)
+    ).withColumn("frac", pos - F.col("r0"))
+
+    def on_keys(left: DataFrame, right: DataFrame) -> DataFrame:
+        renamed = right.select(*[F.col(c).alias(f"_b_{c}") if c in keys else F.col(c) for c in right.columns])
+        cond = [left[c].eqNullSafe(renamed[f"_b_{c}"]) for c in keys]
+        return left.join(renamed, cond).drop(*[f"_b_{c}" for c in keys])
+
+    checked = (
+        on_keys(counts, brackets)
+        .groupBy(*keys, "qi")
+        .agg(
+            F.sum(F.when(F.col("value") < F.col("lo"), F.col("cnt")).otherwise(0)).alias("below"),
+            F.sum(F.when(F.col("value") <= F.col("hi"), F.col("cnt")).otherwise(0)).alias("upto"),
+        )
+    )
+    valid = (F.col("below") <= F.col("r0")) & (F.col("upto") >= F.col("r1") + 1)
+    final = _join_null_safe(brackets, checked, [*keys, "qi"]).select(
+        *keys,
+        "n",
+        "qi",
+        "r0",
+        "r1",
+        "frac",
+        F.when(valid, F.col("lo")).alias("lo"),
+        F.when(valid, F.col("hi")).alias("hi"),
+        F.when(valid, F.col("below")).otherwise(0).alias("below"),
+    )
+    inside = on_keys(counts, final).where(
+        (F.col("lo").isNull() | (F.col("value") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("value") <= F.col("hi")))
+    )
+    order = Window.partitionBy(*keys, "qi").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = inside.withColumn("start", F.col("below") + F.coalesce(F.sum("cnt").over(order), F.lit(0)))
+    def covers(rank: str):
+        return (F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("start") + F.col("cnt"))
+
+    per_q = ranked.groupBy(*keys, "qi").agg(
+        F.first("n").alias("n"),
+        F.min(F.when(covers("r0"), F.col("value"))).alias("v0"),
+        F.min(F.when(covers("r1"), F.col("value"))).alias("v1"),
+        F.first("frac").alias("frac"),
+    )
+    q = F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac")
+    return per_q.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("qi", q.alias("q")))).alias("qs")
+    ).select(*keys, "n", *[F.col("qs")[i]["q"].alias(f"q{i}") for i in range(k)])
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in keys]
+    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in keys])
+
+
 def box_stats(
     df: DataFrame,
     features: Sequence[str],
@@ -88,21 +194,21 @@ def box_stats(
     long = _long(df, features, by)
     if exact:
         values = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
-        q = F.percentile(F.col("value"), QUARTILES, F.col("cnt"))
-        stats = values.groupBy(*keys).agg(F.sum("cnt").alias("n"), q.alias("q"))
+        stats = exact_quantiles(long, keys, QUARTILES, accuracy, counts=values).select(
+            *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
+        )
         weight = "cnt"
     else:
         values = long
         q = F.percentile_approx(F.col("value"), QUARTILES, accuracy)
-        stats = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+        stats = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
+            *keys,
+            "n",
+            F.col("q")[0].alias("q1"),
+            F.col("q")[1].alias("median"),
+            F.col("q")[2].alias("q3"),
+        )
         weight = None
-    stats = stats.select(
-        *keys,
-        "n",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-    )
     out = _whiskers(values, stats, keys, weight)
     return out.select(
         "feature", *by, "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"
@@ -122,12 +228,11 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     if not integral:
         vals = vals.where(~F.isnan("x"))
     counts = vals.groupBy("x").agg(F.count(F.lit(1)).alias("cnt"))
-    row = counts.agg(
-        F.sum("cnt").alias("n"),
-        F.min("x").alias("m"),
-        F.max("x").alias("M"),
-        F.percentile(F.col("x"), [0.25, 0.75], F.col("cnt")).alias("q"),
-    ).first()
+    long = vals.select(F.col("x").cast("double").alias("value"))
+    value_counts = counts.select(F.col("x").cast("double").alias("value"), "cnt")
+    quartiles = exact_quantiles(long, [], [0.25, 0.75], counts=value_counts).first()
+    row = counts.agg(F.sum("cnt").alias("n"), F.min("x").alias("m"), F.max("x").alias("M")).first()
+    row = {"n": row["n"], "m": row["m"], "M": row["M"], "q": [quartiles["q0"], quartiles["q1"]] if quartiles else None}
     n = row["n"] or 0
     schema = "bin int, lo double, hi double, n bigint"
     if n == 0:
