@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from cellar.workspace import materialize
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -193,7 +195,7 @@ def box_stats(
     keys = [*by, "feature"]
     long = _long(df, features, by)
     if exact:
-        values = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+        values = materialize(long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")))
         stats = exact_quantiles(long, keys, QUARTILES, accuracy, counts=values).select(
             *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
         )
@@ -227,7 +229,7 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     vals = df.select(F.col(col).alias("x")).where(F.col("x").isNotNull())
     if not integral:
         vals = vals.where(~F.isnan("x"))
-    counts = vals.groupBy("x").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = materialize(vals.groupBy("x").agg(F.count(F.lit(1)).alias("cnt")))
     long = vals.select(F.col("x").cast("double").alias("value"))
     value_counts = counts.select(F.col("x").cast("double").alias("value"), "cnt")
     quartiles = exact_quantiles(long, [], [0.25, 0.75], counts=value_counts).first()

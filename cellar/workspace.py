@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -43,3 +43,13 @@ def fresh_name(name: str) -> str:
 def table_path(folder: str, table: str) -> str:
     """Path of a stored table inside a data folder."""
     return os.path.join(folder, f"{table}.parquet")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate results that a job reads several times, so the input is scanned and
+    aggregated once; a lost executor re-reads the checkpoint instead of recomputing the lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
