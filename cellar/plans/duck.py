@@ -1,7 +1,7 @@
-"""Shared fragments of the DuckDB reference SQL that the tests run against the same tables.
+"""Shared fragments of the DuckDB check SQL that the tests run against the same tables.
 
 The fragments restate, in DuckDB's dialect, the text-to-number and text-to-timestamp rules of
-``cellar.functions``, so each reference query is plain SQL over the raw tables.
+``cellar.functions``, so each check query is plain SQL over the raw tables.
 """
 
 from __future__ import annotations

@@ -278,7 +278,7 @@ def raw_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return preview(invoice_lines(spark, folder), n, PREVIEW_ORDER)
 
 
-# --- reference SQL (DuckDB, over the raw tables) -------------------------------------------------
+# --- check SQL (DuckDB, over the raw tables) -------------------------------------------------
 
 _NUM_Q, _NUM_P = duck.num("Quantity"), duck.num("UnitPrice")
 

@@ -60,7 +60,7 @@ def run_latest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ops.latest_metrics(run_metrics(spark, folder))
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------------------
+# --- check SQL (DuckDB) --------------------------------------------------------------------
 
 _AUC = "(CASE WHEN isnan(metrics['auc']) THEN NULL ELSE metrics['auc'] END)"
 

@@ -148,7 +148,7 @@ def binned_auc(spark: SparkSession, folder: str, score: str = "alcohol", thresho
     return per_colour.unionByName(overall)
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------------------
+# --- check SQL (DuckDB) --------------------------------------------------------------------
 
 _STACKED = (
     "(SELECT *, 1 AS is_red FROM red_wine UNION ALL BY NAME SELECT *, 0 AS is_red FROM white_wine)"

@@ -58,7 +58,7 @@ def spark() -> SparkSession:
 
 
 def duck(folder: str, sql: str) -> list[tuple]:
-    """Run reference SQL in DuckDB with every table of ``folder`` registered as a view."""
+    """Run check SQL in DuckDB with every table of ``folder`` registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for f in Path(folder).glob("*.parquet"):

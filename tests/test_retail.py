@@ -1,4 +1,4 @@
-"""Retail jobs against reference SQL over the same raw tables."""
+"""Retail jobs against check SQL over the same raw tables."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["medium", "odd"])
-def test_job_matches_reference_sql(spark, request, which, job, sql, ordered):
+def test_job_matches_check_sql(spark, request, which, job, sql, ordered):
     folder = request.getfixturevalue(which)
     same_rows(rows_of(job(spark, folder)), duck(folder, sql), ordered=ordered)
 

@@ -1,4 +1,4 @@
-"""Run-record and metric-history jobs against reference SQL, plus hand-built edge cases."""
+"""Run-record and metric-history jobs against check SQL, plus hand-built edge cases."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["medium", "odd"])
-def test_job_matches_reference_sql(spark, request, which, job, sql):
+def test_job_matches_check_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     same_rows(rows_of(job(spark, folder)), duck(folder, sql))
 
