@@ -39,8 +39,9 @@ HIGH_QUALITY = 7
 
 
 def high_quality(col: str = "quality", threshold: int = HIGH_QUALITY) -> Column:
-    """1 when the score is at least ``threshold``, else 0 (missing counts as 0)."""
-    return F.coalesce(F.col(col) >= F.lit(threshold), F.lit(False)).cast("int")
+    """1 when the score is at least ``threshold``, else 0 (NULL and NaN count as missing, so 0)."""
+    score = F.col(col)
+    return F.coalesce((score >= F.lit(threshold)) & ~F.isnan(score), F.lit(False)).cast("int")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
