@@ -33,6 +33,14 @@ def tag(df: DataFrame, name: str, value: object) -> DataFrame:
     return df.withColumn(name, F.lit(value))
 
 
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames by column name; repeats stay, columns missing from a frame become NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def null_rows(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` is NULL (the empty string is a value, not missing)."""
     return df.where(F.col(col).isNull())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.columns import nan_to_null, normalize_names
 from cellar.operators import evaluate, profile
-from cellar.operators.clean import tag
+from cellar.operators.clean import tag, union_all
 from cellar.sources.tables import read_table, write_table
 from cellar.workspace import fresh_path, table_path
 
@@ -44,14 +44,6 @@ def high_quality(col: str = "quality", threshold: int = HIGH_QUALITY) -> Column:
     return F.coalesce((score >= F.lit(threshold)) & ~F.isnan(score), F.lit(False)).cast("int")
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Stack frames by column name; repeats stay, columns missing from a frame become NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def wine_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Both lab tables stacked, tagged with is_red and with safe column names (raw quality kept)."""
     red = tag(spark.read.parquet(table_path(folder, "red_wine")), "is_red", 1)

@@ -6,6 +6,7 @@ from cellar.sources.tables import (
     read_table,
     register_table,
     run_sql,
+    table_properties,
     write_table,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "read_table",
     "register_table",
     "run_sql",
+    "table_properties",
     "write_table",
 ]

@@ -61,6 +61,14 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, out)
 
 
+def table_properties(spark: SparkSession, name: str) -> DataFrame:
+    """Provider, location and type of a catalog table, as ``DESCRIBE TABLE EXTENDED`` reports them."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {spark.catalog.getTable(name).name}")
+    return described.where(described.col_name.isin("Provider", "Location", "Type")).select(
+        described.col_name.alias("property"), described.data_type.alias("value")
+    )
+
+
 def run_sql(spark: SparkSession, text: str, args: Mapping[str, Any] | None = None) -> DataFrame:
     """Run caller-written SQL with named parameter markers (``:name``) bound from ``args``.
 

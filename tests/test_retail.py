@@ -94,3 +94,12 @@ def test_sql_cells_binds_arguments(spark, small):
     out = retail.sql_cells(spark, small, args={"min_total": 100.0})
     assert set(out.columns) == {"Country", "lines", "total_sum"}
     assert out.agg(F.sum("lines")).first()[0] == retail.cleansed_lines(spark, small).where("total >= 100").count()
+
+
+def test_table_properties_report_provider_and_location(spark, small):
+    from cellar.sources.tables import table_properties
+
+    name, path = retail.publish(spark, retail.cleansed_lines(spark, small))
+    props = {r["property"]: r["value"] for r in table_properties(spark, name).collect()}
+    assert props["Provider"] == "parquet" and props["Type"] == "EXTERNAL"
+    assert props["Location"].rstrip("/").endswith(path.rstrip("/").split("/")[-1])

@@ -121,3 +121,20 @@ def test_normalize_names_rejects_collisions(spark):
         normalize_names(df)
     ok = spark.createDataFrame([(1, 2)], "`free sulfur dioxide` int, pH int")
     assert normalize_names(ok).columns == ["free_sulfur_dioxide", "pH"]
+
+
+def test_compare_models_picks_higher_auc_first_on_tie(spark):
+    rows = [(0.1, 0), (0.4, 0), (0.4, 1), (0.8, 1)]
+    good = spark.createDataFrame(rows, "prediction double, y int")
+    worse = spark.createDataFrame([(1 - s, y) for s, y in rows], "prediction double, y int")
+    out = {r["model"]: r for r in evaluate.compare_models({"a": worse, "b": good}, "y").collect()}
+    assert out["b"]["winner"] and not out["a"]["winner"] and out["b"]["rows_scored"] == 4
+    tie = {r["model"]: r["winner"] for r in evaluate.compare_models({"first": good, "second": good}, "y").collect()}
+    assert tie == {"first": True, "second": False}
+
+
+def test_split_without_key_is_complete_and_disjoint(spark):
+    df = spark.range(1000).repartition(3)
+    train, test = evaluate.split_frames(df, None, 0.25, 123)
+    assert train.count() + test.count() == 1000
+    assert train.join(test, "id").count() == 0
