@@ -20,6 +20,9 @@ from cellar.workspace import materialize
 
 QUARTILES = [0.25, 0.5, 0.75]
 
+# Widest group, in distinct values, whose quantiles are computed in one aggregation buffer.
+DISTINCT_LIMIT = 200_000
+
 
 def missing_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per column: column, has_missing, n_missing (NULL or NaN), in one pass over the data."""
@@ -77,14 +80,14 @@ def exact_quantiles(
     probs: Sequence[float] = QUARTILES,
     accuracy: int = 10000,
     counts: DataFrame | None = None,
+    max_distinct: int = DISTINCT_LIMIT,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles (position (n-1)p) of ``value`` per group of ``keys``.
 
-    No task ever holds a whole group. A quantile sketch per group brackets each wanted order
-    statistic between two values whose ranks are known to lie on either side of it; one
-    aggregate counts the values below each bracket exactly; only the distinct values inside a
-    bracket (about 4n/accuracy of them) are then ranked with a window. A bracket that fails its
-    rank check falls back to the full value range, so the result is always exact.
+    Returns keys, n and q0.. (one column per probability). One aggregate first measures the
+    widest group in distinct values. Groups with at most ``max_distinct`` distinct values run
+    ``percentile`` over the value counts, whose state per group is bounded by that check. Wider
+    groups use :func:`bracketed_quantiles`, in which no task holds a whole group.
     """
     if not keys:
         whole = F.lit(0).alias("_all")
@@ -94,10 +97,35 @@ def exact_quantiles(
             probs,
             accuracy,
             counts.select(whole, "value", "cnt") if counts is not None else None,
+            max_distinct,
         )
         return out.drop("_all")
     keys = list(keys)
     counts = counts if counts is not None else long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    widest = counts.groupBy(*keys).count().agg(F.max("count").alias("w")).first()["w"] or 0
+    if widest <= max_distinct:
+        q = F.percentile(F.col("value"), list(probs), F.col("cnt"))
+        stats = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"), q.alias("q"))
+        return stats.select(*keys, "n", *[F.col("q")[i].alias(f"q{i}") for i in range(len(probs))])
+    return bracketed_quantiles(long, keys, probs, accuracy, counts)
+
+
+def bracketed_quantiles(
+    long: DataFrame,
+    keys: Sequence[str],
+    probs: Sequence[float],
+    accuracy: int,
+    counts: DataFrame,
+) -> DataFrame:
+    """Exact quantiles for groups of any width.
+
+    A quantile sketch per group brackets each wanted order statistic between two values whose
+    ranks lie on either side of it; one aggregate counts the values below each bracket exactly;
+    only the distinct values inside a bracket (about 8n/accuracy of them) are then ranked with a
+    window. A bracket that fails its rank check falls back to the full value range, so the
+    result is always exact.
+    """
+    keys = list(keys)
     margin = 4.0 / accuracy
     edges = [max(p - margin, 0.0) for p in probs] + [min(p + margin, 1.0) for p in probs]
     sketch = long.groupBy(*keys).agg(
@@ -183,6 +211,7 @@ def box_stats(
     by: Sequence[str],
     exact: bool = True,
     accuracy: int = 10000,
+    max_distinct: int = DISTINCT_LIMIT,
 ) -> DataFrame:
     """Box-plot statistics per (feature, group): n, q1, median, q3, whiskers and outlier count.
 
@@ -196,7 +225,7 @@ def box_stats(
     long = _long(df, features, by)
     if exact:
         values = materialize(long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")))
-        stats = exact_quantiles(long, keys, QUARTILES, accuracy, counts=values).select(
+        stats = exact_quantiles(long, keys, QUARTILES, accuracy, counts=values, max_distinct=max_distinct).select(
             *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
         )
         weight = "cnt"
@@ -217,7 +246,7 @@ def box_stats(
     )
 
 
-def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
+def histogram(df: DataFrame, col: str, max_bins: int = 50, max_distinct: int = DISTINCT_LIMIT) -> DataFrame:
     """Equal-width histogram with the bin count from the Freedman-Diaconis rule, capped at ``max_bins``.
 
     Bin i covers [m + i(M-m)/k, m + (i+1)(M-m)/k); the maximum goes to the last bin and empty bins
@@ -232,7 +261,7 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     counts = materialize(vals.groupBy("x").agg(F.count(F.lit(1)).alias("cnt")))
     long = vals.select(F.col("x").cast("double").alias("value"))
     value_counts = counts.select(F.col("x").cast("double").alias("value"), "cnt")
-    quartiles = exact_quantiles(long, [], [0.25, 0.75], counts=value_counts).first()
+    quartiles = exact_quantiles(long, [], [0.25, 0.75], counts=value_counts, max_distinct=max_distinct).first()
     row = counts.agg(F.sum("cnt").alias("n"), F.min("x").alias("m"), F.max("x").alias("M")).first()
     row = {"n": row["n"], "m": row["m"], "M": row["M"], "q": [quartiles["q0"], quartiles["q1"]] if quartiles else None}
     n = row["n"] or 0

@@ -123,22 +123,21 @@ def _colour_counts(spark: SparkSession, folder: str, score: str) -> DataFrame:
     return evaluate.score_counts(labelled, "label", score, ["grp"])
 
 
-def fixed_score_auc(spark: SparkSession, folder: str, score: str = "alcohol") -> DataFrame:
-    """Exact ROC AUC of one measurement as a score, over all wines and per colour."""
+def _score_counts_all_and_colour(spark: SparkSession, folder: str, score: str) -> DataFrame:
     by_colour = _colour_counts(spark, folder, score)
     overall = by_colour.groupBy("score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    counts = by_colour.unionByName(overall.withColumn("grp", F.lit("all")))
-    return evaluate.auc_from_counts(counts, ["grp"])
+    return by_colour.unionByName(overall.withColumn("grp", F.lit("all")))
+
+
+def fixed_score_auc(spark: SparkSession, folder: str, score: str = "alcohol") -> DataFrame:
+    """Exact ROC AUC of one measurement as a score, over all wines and per colour."""
+    return evaluate.auc_from_counts(_score_counts_all_and_colour(spark, folder, score), ["grp"])
 
 
 def binned_auc(spark: SparkSession, folder: str, score: str = "alcohol", thresholds: int = 1000) -> DataFrame:
     """ROC AUC of one measurement from at most ``thresholds`` thresholds, overall and per colour."""
-    labelled = _labelled(spark, folder).withColumn(
-        "grp", F.when(F.col("is_red") == 1, F.lit("red")).otherwise(F.lit("white"))
-    )
-    per_colour = evaluate.binned_auc(labelled, "label", score, ["grp"], thresholds)
-    overall = evaluate.binned_auc(labelled.withColumn("grp", F.lit("all")), "label", score, ["grp"], thresholds)
-    return per_colour.unionByName(overall)
+    counts = _score_counts_all_and_colour(spark, folder, score)
+    return evaluate.binned_auc(_labelled(spark, folder), "label", score, ["grp"], thresholds, counts=counts)
 
 
 # --- check SQL (DuckDB) --------------------------------------------------------------------

@@ -138,3 +138,19 @@ def test_split_without_key_is_complete_and_disjoint(spark):
     train, test = evaluate.split_frames(df, None, 0.25, 123)
     assert train.count() + test.count() == 1000
     assert train.join(test, "id").count() == 0
+
+
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_bracketed_quantiles_match_exact_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    labelled = wine.wine_samples(spark, folder).withColumn("label", wine.high_quality())
+    forced = profile.box_stats(labelled, wine.MEASUREMENTS, ["label"], exact=True, max_distinct=0)
+    same_rows(rows_of(forced), duck(folder, wine.BOX_STATS_SQL))
+    lines = spark.read.parquet(f"{folder}/lineitem.parquet")
+    forced_lines = profile.box_stats(lines, lineitem.LINE_MEASURES, ["l_returnflag"], exact=True, max_distinct=0)
+    same_rows(rows_of(forced_lines), duck(folder, lineitem.LINEITEM_BOX_STATS_SQL))
+
+
+def test_bracketed_histogram_matches(spark, medium):
+    df = wine.wine_samples(spark, medium)
+    assert rows_of(profile.histogram(df, "quality", max_distinct=0)) == rows_of(profile.histogram(df, "quality"))
