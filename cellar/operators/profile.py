@@ -121,9 +121,10 @@ def bracketed_quantiles(
 
     A quantile sketch per group brackets each wanted order statistic between two values whose
     ranks lie on either side of it; one aggregate counts the values below each bracket exactly;
-    only the distinct values inside a bracket (about 8n/accuracy of them) are then ranked with a
-    window. A bracket that fails its rank check falls back to the full value range, so the
-    result is always exact.
+    only the distinct values inside a bracket are then ranked with a window. A window holds at most
+    8n/accuracy rows, and fewer when values repeat, because the counts table has one row per
+    distinct value. A bracket that fails its rank check falls back to the full value range, so
+    the result is always exact.
     """
     keys = list(keys)
     margin = 4.0 / accuracy
@@ -184,6 +185,7 @@ def bracketed_quantiles(
     )
     order = Window.partitionBy(*keys, "qi").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     ranked = inside.withColumn("start", F.col("below") + F.coalesce(F.sum("cnt").over(order), F.lit(0)))
+
     def covers(rank: str):
         return (F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("start") + F.col("cnt"))
 
