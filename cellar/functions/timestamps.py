@@ -18,7 +18,7 @@ INVOICE_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1
 CENTURY_PIVOT = 69
 
 
-def _parts(c: Column | str) -> tuple[Column, Column, Column, Column, Column, Column]:
+def _parts(c: Column | str, pivot: int = CENTURY_PIVOT) -> tuple[Column, Column, Column, Column, Column, Column]:
     text = F.col(c) if isinstance(c, str) else c
     matched = F.coalesce(text.rlike(INVOICE_DATE_PATTERN), F.lit(False))
 
@@ -29,21 +29,24 @@ def _parts(c: Column | str) -> tuple[Column, Column, Column, Column, Column, Col
     short = part(3)
     year = (
         F.when(F.length(year_text) == 4, short)
-        .when(short >= CENTURY_PIVOT, short + 1900)
+        .when(short >= pivot, short + 1900)
         .otherwise(short + 2000)
     )
     return matched, year, part(1), part(2), part(4), part(5)
 
 
-def parse_invoice_timestamp(c: Column | str) -> Column:
-    """Timestamp (UTC, seconds zero) of an invoice date text, NULL when it cannot be read."""
-    matched, year, month, day, hour, minute = _parts(c)
+def parse_invoice_timestamp(c: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
+    """Timestamp (UTC, seconds zero) of an invoice date text, NULL when it cannot be read.
+
+    Two-digit years below ``pivot`` are in the 2000s, the others in the 1900s.
+    """
+    matched, year, month, day, hour, minute = _parts(c, pivot)
     ts = F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
     return F.when(matched, ts)
 
 
-def invoice_date(c: Column | str) -> Column:
+def invoice_date(c: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
     """Calendar date of an invoice date text, NULL when the text cannot be read as a timestamp."""
-    matched, year, month, day, hour, minute = _parts(c)
+    matched, year, month, day, hour, minute = _parts(c, pivot)
     ts = F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
     return F.when(matched & ts.isNotNull(), F.make_date(year, month, day))

@@ -6,7 +6,7 @@ fused into whole-stage generated code with the scan that feeds it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,36 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep ``cols`` in the given order; an unknown name is an error."""
+    _require(df, cols)
+    return df.select(*cols)
+
+
+def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop ``cols`` (for example the label, leaving the features); an unknown name is an error,
+    so a misspelt label cannot slip into the features."""
+    _require(df, cols)
+    return df.drop(*cols)
+
+
+def binarize(df: DataFrame, col: str, threshold: float) -> DataFrame:
+    """Replace ``col`` in place with 1 when it is at least ``threshold``, else 0.
+
+    The bound is inclusive, and NULL and NaN count as 0.
+    """
+    value = F.col(col)
+    flag = F.coalesce((value >= F.lit(threshold)) & ~F.isnan(value), F.lit(False)).cast("int")
+    return df.withColumn(col, flag)
+
+
+def _require(df: DataFrame, cols: Sequence[str]) -> None:
+    have = {c.lower() for c in df.columns}
+    missing = [c for c in cols if c.lower() not in have]
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+
+
 def null_rows(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` is NULL (the empty string is a value, not missing)."""
     return df.where(F.col(col).isNull())

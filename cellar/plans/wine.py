@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.columns import nan_to_null, normalize_names
 from cellar.operators import evaluate, profile
-from cellar.operators.clean import tag, union_all
+from cellar.operators.clean import binarize, tag, union_all
 from cellar.sources.tables import read_table, write_table
 from cellar.workspace import fresh_path, table_path
 
@@ -44,6 +44,11 @@ def high_quality(col: str = "quality", threshold: int = HIGH_QUALITY) -> Column:
     return F.coalesce((score >= F.lit(threshold)) & ~F.isnan(score), F.lit(False)).cast("int")
 
 
+def label_of(df: DataFrame, col: str = "quality") -> DataFrame:
+    """Replace the 3..9 score column with the 0/1 high-quality label."""
+    return binarize(df, col, HIGH_QUALITY)
+
+
 def wine_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Both lab tables stacked, tagged with is_red and with safe column names (raw quality kept)."""
     red = tag(spark.read.parquet(table_path(folder, "red_wine")), "is_red", 1)
@@ -54,7 +59,7 @@ def wine_samples(spark: SparkSession, folder: str) -> DataFrame:
 def prepared(df: DataFrame) -> DataFrame:
     """Labelled rows: NaN measurements as NULL and quality replaced by the 0/1 label."""
     cols = ["sample_id", *MEASUREMENTS, "quality", "is_red"]
-    return nan_to_null(df, MEASUREMENTS).withColumn("quality", high_quality("quality")).select(*cols)
+    return label_of(nan_to_null(df, MEASUREMENTS)).select(*cols)
 
 
 def prepared_samples(spark: SparkSession, folder: str) -> DataFrame:

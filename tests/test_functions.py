@@ -90,3 +90,23 @@ def test_binarize_is_inclusive_and_missing_is_zero(spark):
     assert [r[0] for r in df.select(high_quality("quality")).collect()] == [0, 1, 0, 1]
     nan = spark.createDataFrame([(6.0,), (7.0,), (None,), (float("nan"),)], "quality double")
     assert [r[0] for r in nan.select(high_quality("quality")).collect()] == [0, 1, 0, 0]
+
+
+def test_select_and_drop_reject_unknown_columns(spark):
+    import pytest
+
+    from cellar.operators.clean import drop_columns, select_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, quality int")
+    assert drop_columns(df, ["quality"]).columns == ["a", "b"]
+    assert select_columns(df, ["b", "a"]).columns == ["b", "a"]
+    with pytest.raises(ValueError):
+        drop_columns(df, ["qualty"])
+    with pytest.raises(ValueError):
+        select_columns(df, ["c"])
+
+
+def test_pivot_year_moves_the_century(spark):
+    df = spark.createDataFrame([("1/1/50 0:00",)], "InvoiceDate string")
+    assert df.select(invoice_date("InvoiceDate")).first()[0] == dt.date(2050, 1, 1)
+    assert df.select(invoice_date("InvoiceDate", pivot=40)).first()[0] == dt.date(1950, 1, 1)
