@@ -18,21 +18,36 @@ INVOICE_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1
 CENTURY_PIVOT = 69
 
 
-def _parts(c: Column | str, pivot: int = CENTURY_PIVOT) -> tuple[Column, Column, Column, Column, Column, Column]:
+def invoice_time(c: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
+    """Struct (ts, date) of an invoice date text; both NULL when the text cannot be read.
+
+    One regular expression checks the shape and one pass collects the digit runs; a
+    higher-order function binds them once, so every part is an array lookup instead of another
+    pass of the expression. The timestamp is built in UTC and the date from the same fields, so
+    neither moves with the session time zone.
+    """
     text = F.col(c) if isinstance(c, str) else c
     matched = F.coalesce(text.rlike(INVOICE_DATE_PATTERN), F.lit(False))
+    runs = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+
+    def build(fields: Column) -> Column:
+        def num(i: int) -> Column:
+            return F.element_at(fields, i + 1).try_cast("int")
 
-    def part(i: int) -> Column:
-        return F.when(matched, F.regexp_extract(text, INVOICE_DATE_PATTERN, i).cast("int"))
+        short = num(2)
+        year = (
+            F.when(F.length(F.element_at(fields, 3)) == 4, short)
+            .when(short >= pivot, short + 1900)
+            .otherwise(short + 2000)
+        )
+        minute = F.substring(F.element_at(fields, 5), 1, 2).try_cast("int")
+        ts = F.try_make_timestamp(year, num(0), num(1), num(3), minute, F.lit(0), F.lit("UTC"))
+        date = F.when(ts.isNotNull(), F.make_date(year, num(0), num(1)))
+        return F.struct(ts.alias("ts"), date.alias("date"))
 
-    year_text = F.regexp_extract(text, INVOICE_DATE_PATTERN, 3)
-    short = part(3)
-    year = (
-        F.when(F.length(year_text) == 4, short)
-        .when(short >= pivot, short + 1900)
-        .otherwise(short + 2000)
-    )
-    return matched, year, part(1), part(2), part(4), part(5)
+    parsed = F.transform(F.array(runs), build)[0]
+    empty = F.struct(F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("date").alias("date"))
+    return F.when(matched, parsed).otherwise(empty)
 
 
 def parse_invoice_timestamp(c: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
@@ -40,13 +55,9 @@ def parse_invoice_timestamp(c: Column | str, pivot: int = CENTURY_PIVOT) -> Colu
 
     Two-digit years below ``pivot`` are in the 2000s, the others in the 1900s.
     """
-    matched, year, month, day, hour, minute = _parts(c, pivot)
-    ts = F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
-    return F.when(matched, ts)
+    return invoice_time(c, pivot)["ts"]
 
 
 def invoice_date(c: Column | str, pivot: int = CENTURY_PIVOT) -> Column:
     """Calendar date of an invoice date text, NULL when the text cannot be read as a timestamp."""
-    matched, year, month, day, hour, minute = _parts(c, pivot)
-    ts = F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
-    return F.when(matched & ts.isNotNull(), F.make_date(year, month, day))
+    return invoice_time(c, pivot)["date"]

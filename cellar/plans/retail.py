@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.numbers import parse_number
-from cellar.functions.timestamps import invoice_date, parse_invoice_timestamp
+from cellar.functions.timestamps import invoice_time
 from cellar.operators.clean import (
     GUEST_CUSTOMER,
     clean_transactions,
@@ -208,13 +208,9 @@ def line_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw line's invoice date text with its parsed timestamp and date."""
-    return invoice_lines(spark, folder).select(
-        "InvoiceNo",
-        "InvoiceDate",
-        parse_invoice_timestamp("InvoiceDate").alias("invoice_ts"),
-        invoice_date("InvoiceDate").alias("Date"),
-    )
+    """Every raw line's invoice date text with its parsed timestamp and date (one parse per line)."""
+    parsed = invoice_lines(spark, folder).select("InvoiceNo", "InvoiceDate", invoice_time("InvoiceDate").alias("t"))
+    return parsed.select("InvoiceNo", "InvoiceDate", F.col("t.ts").alias("invoice_ts"), F.col("t.date").alias("Date"))
 
 
 def quantity_census(spark: SparkSession, folder: str) -> DataFrame:

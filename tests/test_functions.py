@@ -40,6 +40,9 @@ def test_invoice_timestamps(spark):
         "3/4/11 9:05": dt.datetime(2011, 3, 4, 9, 5),
         "3/4/2011 9:05": dt.datetime(2011, 3, 4, 9, 5),
         "3/4/11 9:05:59": dt.datetime(2011, 3, 4, 9, 5),
+        "3/4/11 9:055": dt.datetime(2011, 3, 4, 9, 5),
+        "03/04/2011 09:05 PM": dt.datetime(2011, 3, 4, 9, 5),
+        " 3/4/11 9:05": None,
         "1/1/68 0:00": dt.datetime(2068, 1, 1, 0, 0),
         "1/1/69 0:00": dt.datetime(1969, 1, 1, 0, 0),
         "12/31/99 23:59": dt.datetime(1999, 12, 31, 23, 59),
