@@ -27,6 +27,10 @@ def is_number(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """The text as a double, or NULL when it is not a number."""
+    """The text as a double, or NULL when it is not a number.
+
+    The pattern check is the only regular-expression pass: Spark's cast to double trims the same
+    white space characters that the pattern allows around the number.
+    """
     text = _col(c)
-    return F.when(is_number(text), F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double"))
+    return F.when(is_number(text), text.try_cast("double"))
