@@ -81,3 +81,20 @@ def test_top_customers_uses_top_k(spark, small):
     sales = clean_transactions(retail.invoice_lines(spark, small))
     plan = _plan(top_k(revenue_by(sales, "CustomerID"), "total_sum", 10, ["CustomerID"]))
     assert "TakeOrderedAndProject" in plan and "partial_sum" in plan
+
+
+def test_library_imports_on_its_own():
+    import subprocess
+    import sys
+
+    code = (
+        "import sys, importlib\n"
+        "for m in ['cellar.sources', 'cellar.functions', 'cellar.operators.clean', 'cellar.operators.report',"
+        " 'cellar.operators.profile', 'cellar.operators.evaluate', 'cellar.operators.models',"
+        " 'cellar.operators.runs', 'cellar.operators.merge', 'cellar.operators.tracking',"
+        " 'cellar.plans.retail', 'cellar.plans.wine', 'cellar.plans.models', 'cellar.plans.runs',"
+        " 'cellar.plans.lineitem', 'cellar.streaming.jobs']:\n"
+        "    importlib.import_module(m)\n"
+        "assert not any(n.startswith('_checks') or n == '__spark_entry__' for n in sys.modules)\n"
+    )
+    subprocess.run([sys.executable, "-c", code], check=True)
