@@ -8,10 +8,12 @@ is estimated from the same two samples.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cellar.llm.batches import map_texts
 from cellar.llm.samples import sample_texts
@@ -123,15 +125,21 @@ def learn_quality(
     return fit_quality(*(text_rates(sample_texts(docs, ids, rows)) for ids in (good, unlabelled)))
 
 
+def quality_score(model: QualityModel) -> Callable[[str], Column]:
+    """A column function that scores whole texts from 0 to 1."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        stats = np.array([measure(text)[len(COUNTS) :] for text in texts]).reshape(-1, len(RATES))
+        return pd.Series(model.score(stats))
+
+    return lambda text: score(F.col(text).cast("binary"))
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Score every whole text: doc_id, score from 0 to 1.
 
     Null and empty texts have all statistics 0 and get the score that the model gives to these.
     Repeated rows get repeated results.
     """
-
-    def convert(texts: list) -> list:
-        stats = np.array([measure(text)[len(COUNTS) :] for text in texts])
-        return [model.score(stats)]
-
-    return map_texts(docs, convert, "score double", "binary")
+    return docs.select("doc_id", quality_score(model)("text").alias("score"))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellar.llm import bpe, language_id, quality_classifier, quality_rules, simhash, toxicity
+from cellar.llm import bpe, decontaminate, language_id, line_dedup, quality_classifier, quality_rules, simhash, substring_dedup, toxicity
 from cellar.llm.samples import in_fold
 from cellar.sources import read_parquet
 from cellar.workspace import table_path
@@ -78,3 +78,21 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document and whether the quality rules keep it."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     return quality_rules.apply_rules(docs, quality_rules.learn_rules(docs, labels))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word counts and the digest of what is left without repeated passages."""
+    kept = substring_dedup.remove_repeats(_table(spark, folder, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, and where."""
+    return decontaminate.find_overlaps(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with one occurrence of each group of similar lines."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
