@@ -1,6 +1,6 @@
 """Keep one occurrence of every line, where lines that differ in little count as the same.
 
-Lines are compared as sequences of words in lower case, without punctuation. Equal lines are grouped
+Lines are compared as sequences of words in lower case, whatever the spaces between them. Equal lines are grouped
 first. Each distinct line gets a SimHash of its words, cut into five blocks. Two fingerprints that
 differ in three bits agree in two blocks at least, so lines are joined on every pair of blocks, and
 those whose fingerprints are near are verified by the edit similarity of their words. Similar lines
@@ -30,57 +30,59 @@ def _long(value: int) -> Column:
 
 
 def line_words(line: Column) -> Column:
-    """Words of a line in lower case; punctuation and white space part them."""
-    return F.array_remove(F.split(F.lower(line), r"[\s\p{Punct}]+"), "")
+    """Words of a line in lower case, parted by spaces."""
+    return F.array_remove(F.split(F.lower(line), " "), "")
 
 
-def bit_counts(words: Column) -> Column:
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _bit_counts(words: Column) -> Column:
     """How many of the words' hashes have each bit set, as sixteen numbers with four counts each.
 
-    A number holds its counts in lanes of 16 bits, so that adding a word takes sixteen additions.
-    Lanes run over beyond 65,535 words; such a line is matched by equal lines only.
+    A number holds its counts in lanes of 16 bits, so that adding a word takes sixteen additions. A
+    line of over 32,767 words may overflow and give nulls.
     """
     lanes = _long(0x0001_0001_0001_0001)
-    return F.aggregate(
-        F.transform(words, lambda w: F.xxhash64(w)),
-        F.struct(*(_long(0).alias(f"c{i}") for i in range(16))),
-        lambda total, h: F.struct(
-            *((total[f"c{i}"] + F.shiftrightunsigned(h, i).bitwiseAND(lanes)).alias(f"c{i}") for i in range(16))
-        ),
-    )
 
+    def add_word(total: Column, h: Column) -> Column:
+        bits = (F.shiftrightunsigned(h, i).bitwiseAND(lanes) for i in range(16))
+        return F.struct(*(F.try_add(total[f"c{i}"], bit).alias(f"c{i}") for i, bit in enumerate(bits)))
+
+    nothing = F.struct(*(_long(0).alias(f"c{i}") for i in range(16)))
+    return F.aggregate(F.transform(words, lambda w: F.xxhash64(w)), nothing, add_word)
 
-def simhash(counts: Column, n_words: Column) -> Column:
-    """Fingerprint with the bits that are set in over half of the word hashes."""
+
+def _majority(counts: str, n_words: str) -> Column:
+    """Fingerprint of the bits that are set in over half of the hashes."""
     bits = _long(0)
-    for lane in range(0, 64, 16):
-        for i in range(16):
-            count = F.shiftrightunsigned(counts[f"c{i}"], lane).bitwiseAND(_long(0xFFFF))
-            bits = bits.bitwiseOR(F.when(2 * count > n_words, _long(1 << (lane + i))).otherwise(_long(0)))
+    for bit in range(64):
+        count = F.shiftrightunsigned(F.col(counts)[f"c{bit % 16}"], bit // 16 * 16).bitwiseAND(_long(0xFFFF))
+        bits = bits.bitwiseOR(F.when(2 * count > F.col(n_words), _long(1 << bit)).otherwise(_long(0)))
     return bits
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
     """Every distinct line that has a word: line, first (doc_id, at), print, codes.
 
-    ``line`` is a hash of the words, ``at`` the number of the line in its text. ``codes`` has one of
-    127 characters for each word, enough to measure how many words differ.
+    ``line`` is a hash of the words, ``at`` the number of the line in its text, ``print`` the SimHash of
+    the words. ``codes`` has one of 127 characters for each word, enough to measure how many differ.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-    words = lines.select("doc_id", "at", line_words(F.col("raw")).alias("words")).where("size(words) > 0")
+    words = lines.where(_has_word(F.col("raw"))).select("doc_id", "at", line_words(F.col("raw")).alias("words"))
     code = F.transform("words", lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(127)) + 1))
-    hashed = words.select(
+    counted = words.select(
         "doc_id",
         "at",
         F.xxhash64("words").alias("line"),
         F.size("words").alias("n_words"),
-        bit_counts(F.col("words")).alias("counts"),
+        _bit_counts(F.col("words")).alias("counts"),
         F.array_join(code, "").alias("codes"),
     )
-    fingerprint = simhash(F.col("counts"), F.col("n_words")).alias("print")
-    found = hashed.select("line", F.struct("doc_id", "at", fingerprint, "codes").alias("first"))
-    one = found.groupBy("line").agg(F.min("first").alias("first"))
-    return one.select("line", F.struct("first.doc_id", "first.at").alias("first"), "first.print", "first.codes")
+    place = F.struct("doc_id", "at", _majority("counts", "n_words").alias("print"), "codes")
+    first = counted.select("line", place.alias("first")).groupBy("line").agg(F.min("first").alias("first"))
+    return first.select("line", F.struct("first.doc_id", "first.at").alias("first"), "first.print", "first.codes")
 
 
 def _near(a: str, b: str, bits: int) -> Column:
@@ -123,10 +125,6 @@ def similar_lines(lines: DataFrame, bits: int = 8, similarity: float = 0.8) -> D
     return joined.union(_similar(pairs, lines, similarity))
 
 
-def _has_word(line: Column) -> Column:
-    return line.rlike(r"[^\s\p{Punct}]")
-
-
 def remove_repeated_lines(
     docs: DataFrame, bits: int = 8, similarity: float = 0.8, carry: Sequence[str] = ("doc_id",)
 ) -> DataFrame:

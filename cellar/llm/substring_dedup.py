@@ -133,7 +133,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError("window must be at least 3 words")
     spark = docs.sparkSession
     block = (window + 1) // 2
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     id_kind = docs.schema["doc_id"].dataType.simpleString()
     dealt = f"bucket int, kind int, ids array<{id_kind}>, counts array<int>, codes binary"
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
