@@ -1,33 +1,24 @@
 """Where jobs keep the tables, models and checkpoints they write.
 
-On a cluster every executor must see the same folder, so jobs write under the folder that the
-session names in ``spark.checkpoint.dir``. A local session without that setting (a laptop, a test)
-gets a fresh folder of its own; a cluster session without it is an error rather than a silent
-write to one machine's disk.
+The session names the folder in ``spark.cellar.dir``; without that setting it is the one in
+``spark.checkpoint.dir``, else a folder in the warehouse. All of these are shared by the machines of a
+cluster and outlive the application, so a later one finds the runs and models of an earlier one.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for job output: the session's checkpoint folder."""
-    sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        return folder.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
-        )
-    folder = tempfile.mkdtemp(prefix="cellar-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    """Shared folder for job output, the same for every application with the same settings."""
+    for setting in ("spark.cellar.dir", "spark.checkpoint.dir"):
+        if folder := spark.conf.get(setting, None):
+            return folder.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cellar"
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
@@ -50,6 +41,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used for intermediate results that a job reads several times, so the input is scanned and
     aggregated once; a lost executor re-reads the checkpoint instead of recomputing the lineage.
+    Spark deletes the shuffle files behind a result when its driver collects garbage, which on an idle
+    driver may take half an hour. Asking for a collection frees the executors' disks at once.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{work_dir(df.sparkSession)}/checkpoints")
+    stored = df.checkpoint(eager=True)
+    del df
+    context._jvm.System.gc()
+    return stored
