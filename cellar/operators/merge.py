@@ -10,23 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.workspace import work_dir
+from cellar.sources.tables import table_exists
+from cellar.workspace import materialize
 
 BUCKET = "key_bucket"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per key: the one with the greatest ``order`` values (a partial aggregate, so copies
     of a hot key collapse inside each task)."""
@@ -45,22 +37,27 @@ def upsert(
 ) -> DataFrame:
     """Merge ``updates`` into the table at ``path`` by ``key`` and return the table.
 
-    Unseen keys are inserted, known keys get the new row. Among incoming rows with the same key
-    the one with the greatest ``order`` values wins.
+    Unseen keys are inserted, known keys get the new row. With ``order``, the row with the greatest of
+    these values wins among incoming and stored rows of a key, so an older batch that is run again
+    leaves newer rows in place; on a tie the incoming row wins.
     """
-    work_dir(spark)
-    incoming = latest_per_key(updates, key, list(order) or [key]).withColumn(
-        BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    )
-    if not _exists(spark, path):
-        incoming.write.partitionBy(BUCKET).parquet(path)
+    incoming = latest_per_key(updates, key, list(order) or [key])
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    incoming = materialize(incoming.withColumn(BUCKET, bucket))
+    if not table_exists(spark, path):
+        incoming.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
         return spark.read.parquet(path)
     current = spark.read.parquet(path)
-    touched = incoming.select(BUCKET).distinct()
-    kept = current.join(touched, BUCKET, "left_semi").join(incoming.select(key), key, "left_anti")
-    merged = kept.unionByName(incoming.select(*current.columns)).checkpoint(eager=True)
+    touched = current.join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
+    if order:
+        both = touched.withColumn("_new", F.lit(0)).unionByName(incoming.withColumn("_new", F.lit(1)))
+        merged = latest_per_key(both, key, [*order, "_new"]).drop("_new")
+    else:
+        merged = touched.join(incoming.select(key), key, "left_anti").unionByName(incoming)
     (
-        merged.write.mode("overwrite")
+        materialize(merged.select(*current.columns))
+        .repartition(BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellar.functions.numbers import parse_number
@@ -85,8 +85,10 @@ def publish(
     return name, path
 
 
-def published_sales(spark: SparkSession, folder: str) -> str:
-    """Cleanse the raw lines, publish them, and return the catalog name of the sales table."""
+def published_sales(spark: SparkSession, folder: str, table: str | None = None) -> str:
+    """Catalog name of the sales table: ``table`` if given, else one cleansed and published now."""
+    if table:
+        return table
     name, _ = publish(spark, cleansed_lines(spark, folder))
     return name
 
@@ -127,14 +129,14 @@ def register_existing_table(spark: SparkSession, folder: str, format: str = "par
     return register_table(spark, fresh_name("online_retail"), path, format)
 
 
-def published_count(spark: SparkSession, folder: str) -> DataFrame:
+def published_count(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Row count of the published sales table, read through the catalog."""
-    return count_rows(spark.table(published_sales(spark, folder)))
+    return count_rows(spark.table(published_sales(spark, folder, table)))
 
 
-def describe_published(spark: SparkSession, folder: str) -> DataFrame:
+def describe_published(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Schema of the published sales table as the catalog reports it."""
-    return describe_table(spark, published_sales(spark, folder))
+    return describe_table(spark, published_sales(spark, folder, table))
 
 
 # Example of caller-written SQL: revenue per country above a minimum line total.
@@ -149,12 +151,13 @@ def sql_cells(
     folder: str,
     text: str = COUNTRY_SALES_SQL,
     args: Mapping[str, Any] | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Run caller-written SQL with named arguments over the published sales table.
 
     The table name is bound as the ``:sales`` argument.
     """
-    name = published_sales(spark, folder)
+    name = published_sales(spark, folder, table)
     bound = {"min_total": 0.0, **dict(args or {}), "sales": name}
     return run_sql(spark, text, bound)
 
@@ -162,17 +165,17 @@ def sql_cells(
 # --- reports over the published table -----------------------------------------------------------
 
 
-def top_customers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def top_customers(spark: SparkSession, folder: str, k: int = 10, table: str | None = None) -> DataFrame:
     """Top ``k`` customers by gross revenue; guest sales compete as customer '123456'."""
-    sales = spark.table(published_sales(spark, folder))
+    sales = spark.table(published_sales(spark, folder, table))
     return top_k(revenue_by(sales, "CustomerID"), "total_sum", k, ["CustomerID"]).select(
         "total_sum", "CustomerID"
     )
 
 
-def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_country(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Gross revenue per country, sorted by country."""
-    sales = spark.table(published_sales(spark, folder))
+    sales = spark.table(published_sales(spark, folder, table))
     return sort_by(revenue_by(sales, "Country"), ["Country"]).select("total_sum", "Country")
 
 
@@ -199,6 +202,47 @@ def returns_by_country(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that another file had brought before, with that file and when it landed.
+
+    Two rows hold the same line if all business columns are equal. The earliest delivery is found by
+    an aggregate, so many copies of one line collapse inside each task.
+    """
+    lines = invoice_lines(spark, folder)
+    business = [c for c in lines.columns if c not in ("source_file", "ingested_at")]
+    first = lines.groupBy(*business).agg(F.min(F.struct("ingested_at", "source_file")).alias("first")).alias("f")
+    same = F.lit(True)
+    for c in business:
+        same = same & F.col(f"l.{c}").eqNullSafe(F.col(f"f.{c}"))
+    joined = lines.alias("l").join(first, same).where("l.source_file != f.first.source_file")
+    return joined.select(
+        "l.*",
+        F.col("f.first.source_file").alias("first_source_file"),
+        F.col("f.first.ingested_at").alias("first_ingested_at"),
+    )
+
+
+def published_reports(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Totals, top ten customers and countries of one published sales table, read by its name."""
+    name = published_sales(spark, folder, table)
+    columns = {c for (c,) in describe_table(spark, name).select("col_name").collect()}
+    if not {"CustomerID", "Country", "total"} <= columns:
+        raise ValueError(f"{name} is not a sales table")
+    sales = spark.table(name)
+    sums = [F.count(F.lit(1)).alias("lines"), F.sum("total").alias("total_sum")]
+
+    def report(kind: str, rows: DataFrame, column: Column) -> DataFrame:
+        return rows.select(F.lit(kind).alias("report"), column.alias("name"), "lines", "total_sum")
+
+    customers = sales.groupBy("CustomerID").agg(*sums)
+    top = customers.orderBy(F.col("total_sum").desc_nulls_last(), "CustomerID").limit(10)
+    return (
+        report("all", sales.agg(*sums), F.lit(None).cast("string"))
+        .union(report("customer", top, F.col("CustomerID")))
+        .union(report("country", sales.groupBy("Country").agg(*sums), F.col("Country")))
+    )
+
+
 # --- row-level views of the raw lines -----------------------------------------------------------
 
 
@@ -232,10 +276,14 @@ def quantity_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_lines(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write unreadable lines, with reasons, to a quarantine table and return that table."""
-    _, bad = validate_lines(invoice_lines(spark, folder))
+    """Write unreadable lines, with reasons, to a quarantine table and return that table.
+
+    The other lines go unchanged to a table beside it, whose path ends in ``-passed``.
+    """
+    good, bad = validate_lines(invoice_lines(spark, folder))
     path = path or fresh_path(spark, "quarantine")
     write_table(bad, path)
+    write_table(good, f"{path}-passed")
     return read_table(spark, path)
 
 

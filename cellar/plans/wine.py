@@ -134,15 +134,24 @@ def _score_counts_all_and_colour(spark: SparkSession, folder: str, score: str) -
     return by_colour.unionByName(overall.withColumn("grp", F.lit("all")))
 
 
+def _all_groups(aucs: DataFrame) -> DataFrame:
+    """A row for all wines and each colour, also where none of them has a score."""
+    names = aucs.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, ("all", "red", "white")))).alias("grp"))
+    found = names.join(aucs, "grp", "left")
+    counts = (F.coalesce(c, F.lit(0)).alias(c) for c in ("positives", "negatives"))
+    return found.select("grp", *counts, "auc")
+
+
 def fixed_score_auc(spark: SparkSession, folder: str, score: str = "alcohol") -> DataFrame:
     """Exact ROC AUC of one measurement as a score, over all wines and per colour."""
-    return evaluate.auc_from_counts(_score_counts_all_and_colour(spark, folder, score), ["grp"])
+    return _all_groups(evaluate.auc_from_counts(_score_counts_all_and_colour(spark, folder, score), ["grp"]))
 
 
 def binned_auc(spark: SparkSession, folder: str, score: str = "alcohol", thresholds: int = 1000) -> DataFrame:
     """ROC AUC of one measurement from at most ``thresholds`` thresholds, overall and per colour."""
     counts = _score_counts_all_and_colour(spark, folder, score)
-    return evaluate.binned_auc(_labelled(spark, folder), "label", score, ["grp"], thresholds, counts=counts)
+    found = evaluate.binned_auc(_labelled(spark, folder), "label", score, ["grp"], thresholds, counts=counts)
+    return _all_groups(found)
 
 
 # --- check SQL (DuckDB) --------------------------------------------------------------------

@@ -24,6 +24,9 @@ def list_files(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(folder)
+    if not recursive:
+        inside = F.regexp_replace(F.regexp_replace("path", "^[a-z0-9]+:/*", "/"), "/[^/]*$", "")
+        files = files.where(F.endswith(inside, F.lit("/" + folder.split(":")[-1].strip("/"))))
     return files.select(
         F.col("path"),
         F.col("length").cast("bigint").alias("length"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,6 +37,15 @@ def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataF
     return spark.read.format(format).load(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def register_table(spark: SparkSession, name: str, path: str, format: str = "parquet") -> DataFrame:
     """Register ``path`` as an external catalog table ``name`` and return the table read by name.
 

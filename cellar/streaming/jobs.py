@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellar.operators.clean import clean_transactions
 from cellar.operators.models import score
+from cellar.sources.tables import table_exists
 
 # Landed invoice lines: every business column as text, plus where and when the line landed.
 LANDING_SCHEMA = T.StructType(
@@ -34,13 +35,20 @@ LANDING_SCHEMA = T.StructType(
 )
 
 
-def _sink(stream: DataFrame, table_path: str, checkpoint: str, files_per_batch: int | None, once: bool) -> StreamingQuery:
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+def _sink(stream: DataFrame, table_path: str, checkpoint: str, once: bool) -> StreamingQuery:
+    """Append every micro-batch to a plain Parquet table, so rows published before stay readable.
+
+    A batch leaves a mark beside the checkpoint once it is written, and a restart skips marked batches.
+    Only a crash between the last file of a batch and its mark can write that batch again.
+    """
+
+    def append(batch: DataFrame, number: int) -> None:
+        mark = f"{checkpoint.rstrip('/')}-written/{number}"
+        if not table_exists(batch.sparkSession, mark):
+            batch.write.mode("append").parquet(table_path)
+            batch.sparkSession.range(1).write.parquet(mark)
+
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -66,10 +74,10 @@ def ingest_invoices(
 
     Files are taken in landing order; late lines are appended when they land, nothing is dropped
     for lateness. With ``once`` the query processes everything landed so far and stops; without it
-    the query keeps running. Either way the checkpoint makes restarts exactly-once.
+    the query keeps running. The table may hold published rows already; they stay.
     """
     lines = _source(spark, landing, schema, fmt, files_per_batch)
-    return _sink(clean_transactions(lines), table_path, checkpoint, files_per_batch, once)
+    return _sink(clean_transactions(lines), table_path, checkpoint, once)
 
 
 def score_arrivals(
@@ -86,4 +94,4 @@ def score_arrivals(
 ) -> StreamingQuery:
     """Score samples as they arrive with one fixed model and append them with their prediction."""
     arrivals = _source(spark, landing, schema, fmt, files_per_batch)
-    return _sink(score(arrivals, model, features), table_path, checkpoint, files_per_batch, once)
+    return _sink(score(arrivals, model, features), table_path, checkpoint, once)
