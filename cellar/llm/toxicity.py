@@ -44,22 +44,28 @@ def text_units(text: str) -> set[str]:
 
 
 def mine_lexicon(
-    units: list[set[str]], toxic: np.ndarray, size: int, least: int = 3, precision: float = 0.7
+    texts: list[str], toxic: np.ndarray, size: int, least: int = 3, precision: float = 0.7
 ) -> list[str]:
-    """The units that speak most clearly for a toxic text.
+    """The units that speak most clearly for a toxic text, the clearest first.
 
-    A unit must occur in ``least`` toxic texts, and these must be ``precision`` of all its texts.
+    A unit must occur in ``least`` toxic texts, and these must be ``precision`` of all its texts. Only
+    counts are held, and for clean texts only those of units that toxic texts have.
     """
     inside, outside = Counter(), Counter()
-    for found, label in zip(units, toxic):
-        (inside if label else outside).update(found)
+    for text, label in zip(texts, toxic):
+        if label:
+            inside.update(text_units(text))
+    inside = Counter({u: n for u, n in inside.items() if n >= least})
+    for text, label in zip(texts, toxic):
+        if not label:
+            outside.update(text_units(text) & inside.keys())
     bad, clean = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
 
     def weight(unit: str) -> float:
         p, q = inside[unit] / bad, (outside[unit] + 0.5) / clean
         return p * np.log(p / q)
 
-    telling = [u for u, n in inside.items() if n >= least and n >= precision * (n + outside[u] + 1)]
+    telling = [u for u, n in inside.items() if n >= precision * (n + outside[u] + 1)]
     return sorted(telling, key=lambda u: (-weight(u), u))[:size]
 
 
@@ -131,14 +137,13 @@ def fit_toxicity(
     toxic = np.asarray(toxic, bool)
     if not toxic.any():
         return ToxicityModel({}, -5.0)
-    units = [text_units(t) for t in texts]
-    lexicon = mine_lexicon(units, toxic, voters)
+    names = mine_lexicon(texts, toxic, features)
+    units = [text_units(t) & set(names) for t in texts]
     patterns = [re.compile(p) for p in PATTERNS.values()]
-    found = np.array([[u in there for u in lexicon] for there in units], float)
+    found = np.array([[u in there for u in names[:voters]] for there in units], float)
     habits = np.array([[bool(p.search(t)) for p in patterns] for t in texts], float)
     votes = np.column_stack([found, habits, ~found.any(1)])
     posterior = label_posteriors(votes, found.any(1))
-    names = mine_lexicon(units, posterior > 0.5, features) if (posterior > 0.5).any() else []
     column = {u: i for i, u in enumerate(names)}
     hits = [(row, column[u]) for row, found in enumerate(units) for u in found if u in column]
     rows, columns = np.array(hits, int).reshape(-1, 2).T
@@ -146,7 +151,7 @@ def fit_toxicity(
     return ToxicityModel({u: float(w) for u, w in zip(names, weights) if abs(w) > 1e-3}, bias)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 6_000) -> ToxicityModel:
     """Fit on the texts of at most ``rows`` labelled ids (doc_id, toxic)."""
     labels = labels.where("toxic is not null").select("doc_id", "toxic")
     found = sample_texts(docs, labels, rows).toPandas().sort_values(["doc_id", "text"])
