@@ -7,6 +7,7 @@ cluster and outlive the application, so a later one finds the runs and models of
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 
@@ -49,5 +50,6 @@ def materialize(df: DataFrame) -> DataFrame:
         context.setCheckpointDir(f"{work_dir(df.sparkSession)}/checkpoints")
     stored = df.checkpoint(eager=True)
     del df
+    gc.collect()
     context._jvm.System.gc()
     return stored
