@@ -26,6 +26,8 @@ from cellar.workspace import materialize
 # Kinds of rows in a bucket, in the order in which a task reads them.
 INDEX, SEEK_TWICE, SEEK_ONCE = 0, 1, 2
 
+SLOTS = 1 << 20
+
 
 def _starts(changes: np.ndarray) -> np.ndarray:
     """Where runs begin, and the end, from the places at which a value differs from the one before."""
@@ -197,7 +199,15 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
 
 def _with_found(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Rows of (doc_id, text) with what was found for their doc_id; null ids match each other."""
+    """Rows of (doc_id, text) with what was found for their doc_id; null ids match each other.
+
+    For an inner join, the scan first drops texts whose id falls on none of the slots that ``found``
+    takes among SLOTS, so that few other texts are shuffled. That table never exceeds SLOTS rows.
+    """
     found = found.withColumnRenamed("doc_id", "id")
+    if how == "inner":
+        slots = found.select(F.pmod(F.xxhash64("id"), F.lit(SLOTS)).alias("slot")).distinct()
+        own = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+        rows = rows.join(F.broadcast(slots), own == F.col("slot"), "left_semi")
     joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")), how)
     return joined.select("doc_id", "text", "found")
