@@ -13,12 +13,13 @@ variants of one line costs as many comparisons as it has lines. All work is done
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cellar.llm.components import connected_components
+from cellar.llm.storage import store
 from cellar.workspace import materialize
 
 # Bits 0-12, 13-25, 26-38, 39-51 and 52-63 of a fingerprint.
@@ -29,6 +30,9 @@ def _long(value: int) -> Column:
     return F.lit(value - (1 << 64) if value >> 63 else value).cast("long")
 
 
+TOP = 1 << 63
+
+
 def line_words(line: Column) -> Column:
     """Words of a line in lower case, parted by spaces."""
     return F.array_remove(F.split(F.lower(line), " "), "")
@@ -38,29 +42,66 @@ def _has_word(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def _bit_counts(words: Column) -> Column:
-    """How many of the words' hashes have each bit set, as sixteen numbers with four counts each.
+def _split(numbers: Sequence[Column], width: int, wider: int) -> list[Column]:
+    """Spread lanes of ``width`` bits over more numbers with lanes of ``wider`` bits.
+
+    With lanes of w bits, lane j of number i belongs to bit w * j + i of a hash.
+    """
+    mask = _long(sum((1 << width) - 1 << at for at in range(0, 64, wider)))
+    return [F.shiftrightunsigned(x, at).bitwiseAND(mask) for at in range(0, wider, width) for x in numbers]
+
+
+def _add_up(values: Column, numbers: Callable[[Column], list[Column]], start: list[Column]) -> Column:
+    """Sums of the ``numbers`` of each value, as fields c0, c1 and so on.
 
-    A number holds its counts in lanes of 16 bits, so that adding a word takes sixteen additions. A
-    line of over 32,767 words may overflow and give nulls.
+    All are kept with their top bit inverted, so that a full top lane is no overflow of a signed number.
     """
-    lanes = _long(0x0001_0001_0001_0001)
 
-    def add_word(total: Column, h: Column) -> Column:
-        bits = (F.shiftrightunsigned(h, i).bitwiseAND(lanes) for i in range(16))
-        return F.struct(*(F.try_add(total[f"c{i}"], bit).alias(f"c{i}") for i, bit in enumerate(bits)))
+    def named(columns: Sequence[Column]) -> Column:
+        return F.struct(*(x.alias(f"c{i}") for i, x in enumerate(columns)))
+
+    def add(total: Column, value: Column) -> Column:
+        return named([total[f"c{i}"] + x for i, x in enumerate(numbers(value))])
+
+    return F.aggregate(values, named([x.bitwiseXOR(_long(TOP)) for x in start]), add)
 
-    nothing = F.struct(*(_long(0).alias(f"c{i}") for i in range(16)))
-    return F.aggregate(F.transform(words, lambda w: F.xxhash64(w)), nothing, add_word)
 
+def _fields(total: Column, n: int) -> list[Column]:
+    return [total[f"c{i}"].bitwiseXOR(_long(TOP)) for i in range(n)]
 
-def _majority(counts: str, n_words: str) -> Column:
-    """Fingerprint of the bits that are set in over half of the hashes."""
-    bits = _long(0)
-    for bit in range(64):
-        count = F.shiftrightunsigned(F.col(counts)[f"c{bit % 16}"], bit // 16 * 16).bitwiseAND(_long(0xFFFF))
-        bits = bits.bitwiseOR(F.when(2 * count > F.col(n_words), _long(1 << bit)).otherwise(_long(0)))
-    return bits
+
+def fingerprint(hashes: Column) -> Column:
+    """The bits that are set in over half of an array of 64-bit hashes.
+
+    Fifteen hashes are counted in lanes of four bits, 255 in lanes of eight and all in lanes of 32, so
+    that adding a hash takes four additions. The widest lanes start at a value from which more than
+    half of the hashes reach the lane's top bit.
+    """
+    zero = _long(0)
+
+    def places(first: Column, n: int, step: int) -> Column:
+        return F.sequence(first, F.greatest(first, F.least(first + (n - 1), F.size(hashes) - 1)), F.lit(step))
+
+    def fifteen(first: Column) -> Column:
+        return _add_up(places(first, 15, 1), lambda at: _split([F.get(hashes, at)], 1, 4), [zero] * 4)
+
+    def many(first: Column) -> Column:
+        parts = F.transform(places(first, 255, 15), fifteen)
+        return _add_up(parts, lambda part: _split(_fields(part, 4), 4, 8), [zero] * 8)
+
+    parts = F.transform(F.sequence(F.lit(0), F.greatest(F.size(hashes) - 1, F.lit(0)), F.lit(255)), many)
+    short_of_half = (F.lit((1 << 31) - 1) - F.shiftright(F.size(hashes), 1)).cast("long")
+    start = short_of_half.bitwiseOR(F.shiftleft(short_of_half, 32))
+    total = _add_up(parts, lambda part: _split(_fields(part, 8), 8, 32), [start] * 32)
+
+    def top_bits(total: Column) -> Column:
+        bits = zero
+        for i, count in enumerate(_fields(total, 32)):
+            over_half = F.shiftrightunsigned(count, 31).bitwiseAND(_long(1 << 32 | 1))
+            bits = bits.bitwiseOR(F.shiftleft(over_half, i))
+        return bits
+
+    return F.transform(F.array(total), top_bits)[0]
 
 
 def distinct_lines(docs: DataFrame) -> DataFrame:
@@ -71,16 +112,16 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
     words = lines.where(_has_word(F.col("raw"))).select("doc_id", "at", line_words(F.col("raw")).alias("words"))
-    code = F.transform("words", lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(127)) + 1))
-    counted = words.select(
+    hashed = words.select("doc_id", "at", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    code = F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(127)) + 1))
+    counted = hashed.select(
         "doc_id",
         "at",
-        F.xxhash64("words").alias("line"),
-        F.size("words").alias("n_words"),
-        _bit_counts(F.col("words")).alias("counts"),
+        F.xxhash64("hashes").alias("line"),
+        fingerprint(F.col("hashes")).alias("print"),
         F.array_join(code, "").alias("codes"),
     )
-    place = F.struct("doc_id", "at", _majority("counts", "n_words").alias("print"), "codes")
+    place = F.struct("doc_id", "at", "print", "codes")
     first = counted.select("line", place.alias("first")).groupBy("line").agg(F.min("first").alias("first"))
     return first.select("line", F.struct("first.doc_id", "first.at").alias("first"), "first.print", "first.codes")
 
@@ -89,38 +130,50 @@ def _near(a: str, b: str, bits: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= bits
 
 
+def _lengths_allow(a: str, b: str, similarity: float) -> Column:
+    """Whether lines of so many words can be similar enough: each word more or less is a change."""
+    return F.abs(F.col(a) - F.col(b)) <= (1 - similarity) * F.greatest(a, b) + 1e-9
+
+
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of lines whose word edit similarity is high enough."""
     texts = lines.select("line", "codes")
     a, b = (texts.select(F.col("line").alias(x), F.col("codes").alias(f"{x}_codes")) for x in "ab")
     longer = "greatest(length(a_codes), length(b_codes))"
-    within = f"levenshtein(a_codes, b_codes) <= {1 - similarity!r} * {longer} + 1e-9"
-    possible = f"abs(length(a_codes) - length(b_codes)) <= {1 - similarity!r} * {longer} + 1e-9"
-    return pairs.join(a, "a").join(b, "b").where(possible).where(within).select("a", "b")
+    changes = f"cast({1 - similarity!r} * {longer} + 1e-9 as int)"
+    within = f"levenshtein(a_codes, b_codes, {changes}) >= 0"  # -1 stands for more changes
+    return pairs.join(a, "a").join(b, "b").where(within).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, bits: int = 8, similarity: float = 0.8) -> DataFrame:
     """Links a, b that connect the similar ones among distinct lines (see ``distinct_lines``)."""
     masks = [sum(((1 << width) - 1) << at for at, width in pair) for pair in combinations(BLOCKS, 2)]
     keys = [F.xxhash64(F.lit(i), F.col("print").bitwiseAND(_long(mask))) for i, mask in enumerate(masks)]
-    listed = lines.select("line", "print", F.explode(F.array(*keys)).alias("key"))
+    size = F.length("codes").alias("size")
+    listed = lines.select("line", "print", size, F.explode(F.array(*keys)).alias("key"))
     group = Window.partitionBy("key").orderBy("line")
-    grouped = materialize(
+    grouped = store(
         listed.select(
             "key",
             "line",
             "print",
+            "size",
             F.first("line").over(group).alias("top"),
             F.first("print").over(group).alias("top_print"),
+            F.first("size").over(group).alias("top_size"),
             F.lead("line").over(group).alias("next"),
-        ).where("line != top or next is not null")
+        ).where("line != top or next is not null").drop("next"),
+        "similar-lines",
     )
-    members = grouped.where("line != top").drop("next")
-    first = members.where(_near("print", "top_print", bits)).select(F.col("line").alias("a"), F.col("top").alias("b"))
+    members = grouped.where("line != top")
+    first = members.where(_near("print", "top_print", bits) & _lengths_allow("size", "top_size", similarity))
+    first = first.select(F.col("line").alias("a"), F.col("top").alias("b"))
     joined = materialize(_similar(first.distinct(), lines, similarity))
     apart = members.join(joined, (F.col("line") == F.col("a")) & (F.col("top") == F.col("b")), "left_anti")
-    others = grouped.select("key", F.col("line").alias("other"), F.col("print").alias("other_print"))
-    second = apart.join(others, "key").where("line != other and other != top").where(_near("print", "other_print", bits))
+    renamed = (F.col(x).alias(y) for x, y in (("line", "other"), ("print", "other_print"), ("size", "other_size")))
+    others = grouped.select("key", *renamed)
+    alike = _near("print", "other_print", bits) & _lengths_allow("size", "other_size", similarity)
+    second = apart.join(others, "key").where("line != other and other != top").where(alike)
     pairs = second.select(F.greatest("line", "other").alias("a"), F.least("line", "other").alias("b")).distinct()
     return joined.union(_similar(pairs, lines, similarity))
 

@@ -1,0 +1,24 @@
+"""Store large intermediate tables in compressed form."""
+
+from __future__ import annotations
+
+import gc
+
+from pyspark.sql import DataFrame
+
+from cellar.workspace import fresh_path
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into the shared work folder and read it back.
+
+    Takes a fraction of the room of a checkpoint, which is not compressed, but forgets how the rows were
+    partitioned. Asking for a garbage collection lets Spark delete the shuffle files behind the table.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.option("compression", "zstd").parquet(path)
+    del df
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cellar.llm import (
@@ -156,3 +157,14 @@ def test_empty_tables(spark):
     assert simhash.near_duplicates(none).isEmpty() and substring_dedup.remove_repeats(none).isEmpty()
     assert line_dedup.remove_repeated_lines(none).isEmpty() and decontaminate.find_overlaps(none, bench).isEmpty()
     assert bpe.encode_texts(none, TOKENIZER).isEmpty()
+
+
+def test_line_fingerprint_has_the_bits_of_most_hashes(spark):
+    rng = np.random.default_rng(5)
+    sizes = [1, 2, 15, 16, 31, 255, 256, 700]
+    arrays = [rng.integers(-(1 << 63), (1 << 63) - 1, n) for n in sizes] + [np.full(300, -1), np.zeros(20, np.int64)]
+    rows = spark.createDataFrame([(i, a.tolist()) for i, a in enumerate(arrays)], "i int, hashes array<bigint>")
+    found = {r.i: r.bits for r in rows.select("i", line_dedup.fingerprint(F.col("hashes")).alias("bits")).collect()}
+    for i, hashes in enumerate(arrays):
+        set_bits = [2 * sum(int(h) >> bit & 1 for h in hashes) > len(hashes) for bit in range(64)]
+        assert found[i] % (1 << 64) == sum(1 << bit for bit, is_set in enumerate(set_bits) if is_set)
