@@ -8,7 +8,9 @@ form connected groups, of which the first occurrence stays.
 
 In a block pair that many lines share, every line is compared with the smallest first. Lines similar to
 it are connected already, so only the others are compared with the whole group: a large group of
-variants of one line costs as many comparisons as it has lines. All work is done by built-in functions.
+variants of one line costs as many comparisons as it has lines. Where many lines share a block pair but
+are not similar to the smallest, the cost still grows with the square of their number. All work is done
+by built-in functions.
 """
 
 from __future__ import annotations
