@@ -1,22 +1,23 @@
 """Keep one occurrence of every line, where lines that differ in little count as the same.
 
 Lines are compared as sequences of words in lower case, whatever the spaces between them. Equal lines are grouped
-first. Each distinct line gets a SimHash of its words, cut into five blocks. Two fingerprints that
-differ in three bits agree in two blocks at least, so lines are joined on every pair of blocks, and
-those whose fingerprints are near are verified by the edit similarity of their words. Similar lines
-form connected groups, of which the first occurrence stays.
-
-In a block pair that many lines share, every line is compared with the smallest first. Lines similar to
-it are connected already, so only the others are compared with the whole group: a large group of
-variants of one line costs as many comparisons as it has lines. Where many lines share a block pair but
-are not similar to the smallest, the cost still grows with the square of their number. All work is done
-by built-in functions.
+first. Distinct lines are similar if few enough words have to be changed, added or left out to turn
+one into the other. Similar lines form connected groups, of which the first occurrence stays.
+
+Each change breaks two pairs of neighbouring words at most. If all lines sort their word pairs in the
+same order, similar lines therefore share one among the first few, one more than changes can break.
+Lines are joined on these, so no similar lines are missed. Long words come first in that order, as
+they are rare; the order affects the cost, not the result.
+
+Large groups of variants of one line are connected first, by comparing each line with the smallest
+that shares one of its first three pairs. Then only lines that are not yet connected are compared with
+each other. Where many lines share a word pair but are not similar, the cost grows with the square of
+their number. All work is done by built-in functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -24,9 +25,6 @@ from cellar.llm.components import connected_components
 from cellar.llm.storage import store
 from cellar.workspace import materialize
 
-# Bits 0-12, 13-25, 26-38, 39-51 and 52-63 of a fingerprint.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
-
 
 def _long(value: int) -> Column:
     return F.lit(value - (1 << 64) if value >> 63 else value).cast("long")
@@ -106,35 +104,68 @@ def fingerprint(hashes: Column) -> Column:
     return F.transform(F.array(total), top_bits)[0]
 
 
-def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Every distinct line that has a word: line, first (doc_id, at), print, codes.
+def _changes(size: Column, similarity: float) -> Column:
+    """Most changed words that leave lines similar, the longer of which has ``size`` words."""
+    return F.floor((1 - similarity) * size + 1e-9).cast("int")
+
+
+def _word_pairs(words: Column) -> Column:
+    """Numbers for the distinct pairs of neighbouring words, those of long words first."""
+
+    def number(a: Column, b: Column) -> Column:
+        length = F.shiftrightunsigned(a, 58) + F.shiftrightunsigned(b, 58)
+        return F.shiftleft(126 - length, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 8))
+
+    n = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.sort_array(F.array_distinct(F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), number)))
+
+
+def _odd_words(words: Column, half: int) -> Column:
+    """Which of 64 groups of words, in one half of all words, occur an odd number of times."""
+
+    def flip(bits: Column, word: Column) -> Column:
+        in_half = F.shiftrightunsigned(word, 6).bitwiseAND(_long(1)).bitwiseXOR(_long(half))
+        place = word.bitwiseAND(_long(63)).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", in_half, place))
+
+    return F.aggregate(words, _long(0), flip)
 
-    ``line`` is a hash of the words, ``at`` the number of the line in its text, ``print`` the SimHash of
-    the words. ``codes`` has one of 127 characters for each word, enough to measure how many differ.
+
+def distinct_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Every distinct line that has a word: line, first (doc_id, at), codes, pairs, odd0, odd1.
+
+    ``line`` is a hash of the words, ``at`` the number of the line in its text. ``codes`` has one of 127
+    characters for each word, enough to measure how many differ. ``pairs`` has the first word pairs, of
+    which similar lines share one. A changed word flips two bits of ``odd0`` and ``odd1`` at most.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
     words = lines.where(_has_word(F.col("raw"))).select("doc_id", "at", line_words(F.col("raw")).alias("words"))
-    hashed = words.select("doc_id", "at", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    code = F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(127)) + 1))
-    counted = hashed.select(
-        "doc_id",
-        "at",
-        F.xxhash64("hashes").alias("line"),
-        fingerprint(F.col("hashes")).alias("print"),
-        F.array_join(code, "").alias("codes"),
-    )
-    place = F.struct("doc_id", "at", "print", "codes")
-    first = counted.select("line", place.alias("first")).groupBy("line").agg(F.min("first").alias("first"))
-    return first.select("line", F.struct("first.doc_id", "first.at").alias("first"), "first.print", "first.codes")
 
+    def number(word: Column) -> Column:
+        length = F.least(F.octet_length(word), F.lit(63)).cast("long")
+        return F.shiftleft(length, 58).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 6))
 
-def _near(a: str, b: str, bits: int) -> Column:
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= bits
-
-
-def _lengths_allow(a: str, b: str, similarity: float) -> Column:
-    """Whether lines of so many words can be similar enough: each word more or less is a change."""
-    return F.abs(F.col(a) - F.col(b)) <= (1 - similarity) * F.greatest(a, b) + 1e-9
+    hashed = words.select("doc_id", "at", F.transform("words", number).alias("hashes"))
+    code = F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(127)) + 1))
+    broken = F.floor(2 * (1 - similarity) * F.size("hashes") + 1e-9).cast("int")
+    fields = {
+        "codes": F.array_join(code, ""),
+        "pairs": F.slice(_word_pairs(F.col("hashes")), 1, broken + 1),
+        "odd0": _odd_words(F.col("hashes"), 0),
+        "odd1": _odd_words(F.col("hashes"), 1),
+    }
+    place = F.struct("doc_id", "at", *(x.alias(name) for name, x in fields.items()))
+    first = hashed.select(F.xxhash64("hashes").alias("line"), place.alias("first"))
+    first = first.groupBy("line").agg(F.min("first").alias("first"))
+    return first.select("line", F.struct("first.doc_id", "first.at").alias("first"), *(f"first.{x}" for x in fields))
+
+
+def _may_be_similar(a: str, b: str, similarity: float) -> Column:
+    """Whether word counts and odd words, the fields of ``a`` and ``b``, allow lines to be similar."""
+    changes = _changes(F.greatest(f"{a}.size", f"{b}.size"), similarity)
+    more = F.abs(F.col(f"{a}.size") - F.col(f"{b}.size"))
+    flipped = sum(F.bit_count(F.col(f"{a}.{odd}").bitwiseXOR(F.col(f"{b}.{odd}"))) for odd in ("odd0", "odd1"))
+    return (more <= changes) & (flipped + more <= 2 * changes)
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
@@ -147,41 +178,27 @@ def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame
     return pairs.join(a, "a").join(b, "b").where(within).select("a", "b")
 
 
-def similar_lines(lines: DataFrame, bits: int = 8, similarity: float = 0.8) -> DataFrame:
+def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Links a, b that connect the similar ones among distinct lines (see ``distinct_lines``)."""
-    masks = [sum(((1 << width) - 1) << at for at, width in pair) for pair in combinations(BLOCKS, 2)]
-    keys = [F.xxhash64(F.lit(i), F.col("print").bitwiseAND(_long(mask))) for i, mask in enumerate(masks)]
-    size = F.length("codes").alias("size")
-    listed = lines.select("line", "print", size, F.explode(F.array(*keys)).alias("key"))
-    group = Window.partitionBy("key").orderBy("line")
-    grouped = store(
-        listed.select(
-            "key",
-            "line",
-            "print",
-            "size",
-            F.first("line").over(group).alias("top"),
-            F.first("print").over(group).alias("top_print"),
-            F.first("size").over(group).alias("top_size"),
-            F.lead("line").over(group).alias("next"),
-        ).where("line != top or next is not null").drop("next"),
-        "similar-lines",
-    )
-    members = grouped.where("line != top")
-    first = members.where(_near("print", "top_print", bits) & _lengths_allow("size", "top_size", similarity))
-    first = first.select(F.col("line").alias("a"), F.col("top").alias("b"))
-    joined = materialize(_similar(first.distinct(), lines, similarity))
-    apart = members.join(joined, (F.col("line") == F.col("a")) & (F.col("top") == F.col("b")), "left_anti")
-    renamed = (F.col(x).alias(y) for x, y in (("line", "other"), ("print", "other_print"), ("size", "other_size")))
-    others = grouped.select("key", *renamed)
-    alike = _near("print", "other_print", bits) & _lengths_allow("size", "other_size", similarity)
-    second = apart.join(others, "key").where("line != other and other != top").where(alike)
-    pairs = second.select(F.greatest("line", "other").alias("a"), F.least("line", "other").alias("b")).distinct()
-    return joined.union(_similar(pairs, lines, similarity))
+    if not 2 / 3 < similarity <= 1:
+        raise ValueError("similarity must be over 2/3 and at most 1")
+    fields = ["line", F.length("codes").alias("size"), "odd0", "odd1"]
+    listed = lines.select(F.struct(*fields).alias("a"), F.explode(F.slice("pairs", 1, 3)).alias("key"))
+    smallest = F.first("a").over(Window.partitionBy("key").orderBy("a.line"))
+    tops = listed.select("a", smallest.alias("b")).where("a.line != b.line")
+    pairs = tops.where(_may_be_similar("a", "b", similarity)).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
+    joined = materialize(_similar(pairs.distinct(), lines, similarity))
+    groups = connected_components(joined).withColumnRenamed("node", "line")
+    grouped = lines.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
+    listed = grouped.select(F.explode("pairs").alias("key"), "component", *fields)
+    apart = (F.col("a.component") < F.col("b.component")) & _may_be_similar("a", "b", similarity)
+    met = listed.alias("a").join(listed.alias("b"), (F.col("a.key") == F.col("b.key")) & apart)
+    met = met.select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
+    return joined.union(_similar(materialize(met.distinct()), lines, similarity))
 
 
 def remove_repeated_lines(
-    docs: DataFrame, bits: int = 8, similarity: float = 0.8, carry: Sequence[str] = ("doc_id",)
+    docs: DataFrame, similarity: float = 0.8, carry: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Texts with one occurrence of each group of similar lines, and n_lines and n_removed.
 
@@ -190,8 +207,8 @@ def remove_repeated_lines(
     as one document and get equal results. The columns of ``docs`` named in ``carry`` are returned
     too; the results replace any of the same name.
     """
-    lines = materialize(distinct_lines(docs))
-    groups = connected_components(similar_lines(lines, bits, similarity)).withColumnRenamed("node", "line")
+    lines = store(distinct_lines(docs, similarity), "distinct-lines")
+    groups = connected_components(similar_lines(lines, similarity)).withColumnRenamed("node", "line")
     rooted = lines.select("line", "first").join(groups, "line", "left")
     kept = rooted.groupBy(F.coalesce("component", "line").alias("root")).agg(F.min("first").alias("first"))
     places = kept.groupBy(F.col("first.doc_id").alias("id")).agg(F.collect_list("first.at").alias("kept"))

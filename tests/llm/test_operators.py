@@ -113,6 +113,39 @@ def test_one_of_each_group_of_similar_lines_stays(spark):
     assert found[2] in ("own thing two", f"{changed}\nown thing two")
 
 
+def word_changes(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_similar_lines_equal_brute_force(spark):
+    """Invented lines with 1 to 25 % of their words replaced, left out or added."""
+    rng, lines = random.Random(3), []
+    for n in (3, 4, 5, 6, 8, 9, 10, 12, 15, 20, 25, 40, 100) * 4:
+        line = prose(1000 + len(lines), n).split()
+        lines.append(line)
+        for share in (0.01, 0.05, 0.1, 0.2, 0.25):
+            other = list(line)
+            for _ in range(max(1, int(share * n))):
+                at = rng.randrange(len(other))
+                other[at : at + rng.choice((0, 1, 1, 1))] = rng.choice(([], ["new" + rng.choice(WORDS)], [rng.choice(WORDS)]))
+            lines.append(other or ["none"])
+    group = list(range(len(lines)))
+    for b, y in enumerate(lines):
+        for a, x in enumerate(lines[:b]):
+            most = int(0.2 * max(len(x), len(y)) + 1e-9)
+            if group[a] != group[b] and abs(len(x) - len(y)) <= most and word_changes(x, y) <= most:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    df = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    found = {r["doc_id"] for r in line_dedup.remove_repeated_lines(df).collect() if r["n_removed"] == 0}
+    assert found == set(group)
+
+
 def test_benchmark_passages_are_found_despite_changes(spark):
     item = prose(70, 30)
     words = item.split()
