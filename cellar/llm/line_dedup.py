@@ -1,7 +1,7 @@
 """Keep one occurrence of every line, where lines that differ in little count as the same.
 
-Lines are compared as sequences of words in lower case, whatever the spaces between them. Equal lines are grouped
-first. Distinct lines are similar if few enough words have to be changed, added or left out to turn
+Lines are compared as sequences of words in lower case, whatever white space and punctuation part them.
+Equal lines are grouped first. Distinct lines are similar if few enough words have to be changed, added or left out to turn
 one into the other. Similar lines form connected groups, of which the first occurrence stays.
 
 Each change breaks two pairs of neighbouring words at most. If all lines sort their word pairs in the
@@ -34,8 +34,13 @@ TOP = 1 << 63
 
 
 def line_words(line: Column) -> Column:
-    """Words of a line in lower case, parted by spaces."""
-    return F.array_remove(F.split(F.lower(line), " "), "")
+    """Words of a line in lower case; punctuation and white space part them.
+
+    A line of punctuation only counts as parted by white space, so that rules and bullets differ.
+    """
+    lower = F.lower(line)
+    words = F.array_remove(F.split(lower, r"[\p{Punct}\p{IsPunctuation}\p{IsWhite_Space}]+"), "")
+    return F.when(F.size(words) > 0, words).otherwise(F.array_remove(F.split(lower, r"\s+"), ""))
 
 
 def _has_word(line: Column) -> Column:

@@ -113,6 +113,13 @@ def test_one_of_each_group_of_similar_lines_stays(spark):
     assert found[2] in ("own thing two", f"{changed}\nown thing two")
 
 
+def test_white_space_and_punctuation_do_not_tell_lines_apart(spark):
+    texts = [(1, "Red apple pie\n---\n***"), (2, "red\tapple  pie\r"), (3, "red apple, pie!"), (4, "---"), (5, "red apple")]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(df).collect()}
+    assert found == {1: texts[0][1], 2: "", 3: "", 4: "", 5: "red apple"}
+
+
 def word_changes(a: list[str], b: list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
