@@ -3,13 +3,15 @@
 Fixed masks, the spaced seeds, each read six words out of a stretch and ignore the positions between
 them. Hashes of the words that a mask reads are joined between benchmark and training texts, so a
 changed word hides a passage from a mask only where the mask looks. The masks are chosen so that up to
-two changed words in thirteen never hide a passage from both. Around every hit the two texts are laid
+two changed words in thirteen never hide a passage from both. Benchmark items too short for that are also
+looked up by their halves, one of which a single changed word leaves whole, and those that allow no
+change as a whole. Around every hit the two texts are laid
 side by side and compared word by word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from cellar.workspace import materialize
 MASKS = ((0, 1, 2, 4, 8, 10), (0, 1, 4, 5, 6, 7))
 WINDOW = 13
 CHANGED = 2
+# Items of fewer words are looked up by runs of words too: a changed word can hide them from both masks.
+SHORT = 11
 FILTER_BITS = 24
 
 _PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
@@ -33,10 +37,19 @@ def normal_words(text: str | None) -> np.ndarray:
     return word_hashes(plain.split())
 
 
-def seeds(words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, its start positions and the hash of the words that it reads there."""
+def short_runs(size: int) -> list[tuple[int, int]]:
+    """First word and length of the runs by which an item of ``size`` words is looked up."""
+    if not 0 < size < SHORT:
+        return []
+    half = size // 2
+    return [(0, half), (half, size - half)] if CHANGED * size // WINDOW else [(0, size)]
+
+
+def seeds(words: np.ndarray, runs: Iterable[int] = ()) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each mask, and runs of each length in ``runs``, start positions and the hash of the words read there."""
     found = []
-    for number, mask in enumerate(MASKS):
+    masks = [*enumerate(MASKS), *((len(MASKS) + length, tuple(range(length))) for length in runs)]
+    for number, mask in masks:
         n = max(0, len(words) - mask[-1])
         code = np.full(n, number + 1, np.uint64)
         for offset in mask:
@@ -45,10 +58,19 @@ def seeds(words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return found
 
 
-def _hit_regions(words: np.ndarray, known: np.ndarray) -> list[tuple[int, int, list[dict]]]:
+def item_seeds(words: np.ndarray) -> list[tuple[int, int]]:
+    """Hash and start of everything by which a benchmark item is looked up."""
+    found = [(int(c), int(i)) for at, code in seeds(words) for i, c in zip(at, code.view(np.int64))]
+    for first, length in short_runs(len(words)):
+        _, code = seeds(words[first : first + length], [length])[-1]
+        found.append((int(code.view(np.int64)[0]), first))
+    return found
+
+
+def _hit_regions(words: np.ndarray, known: np.ndarray, runs: Iterable[int]) -> list[tuple[int, int, list[dict]]]:
     """Stretches of a text around seeds that the benchmark may hold: first word, end, seeds."""
     hits = []
-    for at, code in seeds(words):
+    for at, code in seeds(words, runs):
         slot = (code >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
         there = np.flatnonzero(known[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
         hits.append((at[there], code[there]))
@@ -90,8 +112,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row for each document and item that share a passage, with the place in the document of the
     best match. ``docs`` has doc_id and text, ``benchmark`` has item_id and text. Null and empty texts
-    match nothing, nor do items of fewer words than the shorter mask spans (eight), which are too
-    short to tell a leak from chance. Repeated rows do not repeat results. A bitmap of fixed size tells the scan of
+    match nothing. Items of up to six words match unchanged only. Repeated rows do not repeat results. A bitmap of fixed size tells the scan of
     the documents which seeds the benchmark may have; only those take part in the join.
     """
     spark = docs.sparkSession
@@ -101,7 +122,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def list_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [normal_words(text) for text in batch.column(1).to_pylist()]
-            found = [[(int(c), int(i)) for at, code in seeds(w) for i, c in zip(at, code.view(np.int64))] for w in words]
+            found = [item_seeds(w) for w in words]
             kind = pa.list_(pa.struct([("code", pa.int64()), ("at", pa.int32())]))
             listed = pa.array([[{"code": c, "at": i} for c, i in f] for f in found], kind)
             lists = pa.array([w.view(np.int64) for w in words], pa.list_(pa.int64()))
@@ -112,8 +133,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         list_items, f"item_id {item_kind}, item array<bigint>, {seed_kind}"
     )
     items = materialize(items.withColumn("item_row", F.monotonically_increasing_id()))
-    item_seeds = items.select("item_row", F.inline("seeds")).withColumnRenamed("at", "item_at")
-    slots = item_seeds.select(F.shiftrightunsigned("code", 64 - FILTER_BITS).alias("slot")).distinct()
+    sizes = items.select(F.size("item").alias("n")).where(F.col("n") < SHORT).distinct().collect()
+    runs = sorted({length for row in sizes for _, length in short_runs(row["n"])})
+    listed_seeds = items.select("item_row", F.inline("seeds")).withColumnRenamed("at", "item_at")
+    slots = listed_seeds.select(F.shiftrightunsigned("code", 64 - FILTER_BITS).alias("slot")).distinct()
     known = np.zeros(1 << FILTER_BITS, bool)
     known[slots.toArrow()["slot"].to_numpy()] = True
     bitmap = spark.sparkContext.broadcast(np.packbits(known, bitorder="little"))
@@ -125,7 +148,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             rows, found = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
                 words = normal_words(text)
-                for first, end, listed in _hit_regions(words, bitmap.value):
+                for first, end, listed in _hit_regions(words, bitmap.value, runs):
                     rows.append(row)
                     found.append((words[first:end].view(np.int64), first, listed))
             if rows:
@@ -137,7 +160,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         list_regions, f"doc_id {doc_kind}, words array<bigint>, first int, {seed_kind}"
     )
     regions = materialize(regions.withColumn("region", F.monotonically_increasing_id()))
-    hits = regions.select("region", "first", F.inline("seeds")).join(item_seeds, "code")
+    hits = regions.select("region", "first", F.inline("seeds")).join(listed_seeds, "code")
     shift = (F.col("at") - F.col("first") - F.col("item_at")).alias("shift")
     aligned = hits.select("region", "item_row", shift).distinct()
 

@@ -164,6 +164,19 @@ def test_benchmark_passages_are_found_despite_changes(spark):
     assert found == {(1, 7): 28, (4, 7): 30}
 
 
+def test_short_benchmark_items_are_found_despite_allowed_changes(spark):
+    items = {n: prose(200 + n, n).split() for n in range(2, 13)}
+    texts = []
+    for n, words in items.items():
+        for at in [None, *range(n)] if n > 6 else [None]:
+            changed = ["zzz" if i == at else w for i, w in enumerate(words)]
+            texts.append((100 * n + len(texts), f"qqq {' '.join(changed)} rrr", n))
+    df = spark.createDataFrame(texts, "doc_id long, text string, n long")
+    bench = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_overlaps(df, bench).collect()}
+    assert found >= {(doc, n) for doc, _, n in texts}
+
+
 def test_two_changes_in_thirteen_words_leave_a_seed():
     for a in range(13):
         for b in range(13):
