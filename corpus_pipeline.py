@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cellar.llm import bpe, decontaminate, line_dedup, quality_classifier, queries, simhash
+from cellar.llm.storage import store
 from cellar.sources import read_parquet
 from cellar.workspace import fresh_path, table_path
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Stored documents with a unique ``row_key``, as ids may be null or repeated."""
+    return store(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = queries.learned_quality(spark, sf_dir)
@@ -26,17 +32,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, bits=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = first.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """One document of each group of near-duplicates, that with the smallest id; null ids come last."""
+    keyed = with_row_keys(docs)
+    rows = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    groups = simhash.near_duplicates(rows, shingle=3, bits=3).withColumnRenamed("doc_id", "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    named = groups.join(keyed.select("row_key", "doc_id"), "row_key")
+    first = named.groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key")
+    return keyed.join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
     benchmark = read_parquet(spark, table_path(sf_dir, "benchmark"))
-    return docs.join(decontaminate.find_overlaps(docs, benchmark), "doc_id", "left_anti")
+    keyed = with_row_keys(docs)
+    leaks = decontaminate.find_overlaps(keyed.select(F.col("row_key").alias("doc_id"), "text"), benchmark)
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cellar.llm import (
     bpe,
     chat,
@@ -177,6 +178,18 @@ def test_short_benchmark_items_are_found_despite_allowed_changes(spark):
     assert found >= {(doc, n) for doc, _, n in texts}
 
 
+def test_pipeline_drops_copies_and_leaks_with_repeated_or_null_ids(spark, tmp_path):
+    a, b, leak = prose(301, 60), prose(302, 60), prose(303, 60)
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, leak), (3, prose(304, 60))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, df, str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[3], rows[5], rows[6]])
+    bench = spark.createDataFrame([(7, leak)], "item_id long, text string")
+    bench.write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, df, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == Counter(rows[:5] + rows[6:])
+
+
 def test_two_changes_in_thirteen_words_leave_a_seed():
     for a in range(13):
         for b in range(13):
