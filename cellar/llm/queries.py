@@ -6,12 +6,26 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellar.llm import bpe, decontaminate, language_id, line_dedup, quality_classifier, quality_rules, simhash, substring_dedup, toxicity
+from cellar.llm import (
+    alignment,
+    bpe,
+    decontaminate,
+    language_id,
+    line_dedup,
+    mixing,
+    phrases,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
 from cellar.llm.samples import in_fold
 from cellar.sources import read_parquet
 from cellar.workspace import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def tokenizer_file() -> str:
@@ -19,6 +33,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def piece_tokenizer_file() -> str:
+    """The SentencePiece model in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, name))
 
@@ -96,3 +115,19 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with one occurrence of each group of similar lines."""
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 1, 2 and 3 in turn, takes from each document."""
+    plan = mixing.plan_mix(_table(spark, folder, "documents"), weights=[1, 2, 3], most_repeats=3)
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the SentencePiece vocabulary correspond in each document."""
+    return alignment.count_links(_table(spark, folder, "documents"), tokenizer_file(), piece_tokenizer_file())
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(_table(spark, folder, "documents"), least=100, longest=5, top=2000)
