@@ -5,17 +5,19 @@ count. The ends that both hold, sorted, cut the two id lists into groups that co
 inside a group every pair of overlapping tokens is a link.
 
 Neither vocabulary has a token that goes on after a space inside it, so words parted by a single space
-are aligned one by one, and only once for all texts of a task that hold them. Counts over all texts
-travel by slices, runs of texts of bounded length: a slice asks for the count of each of its distinct
-links once, and not for every text or word that has it.
+are aligned alone, and only once for all texts of a slice, a run of texts of bounded length. A slice also
+asks for the count of each of its distinct links once, and not for every text or word that has it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, count
+from dataclasses import dataclass
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -31,106 +33,130 @@ SPACE = "▁"
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
-class Aligner:
-    """Aligns byte-level BPE tokens (A) with SentencePiece tokens (B) that fall back to bytes.
+@dataclass
+class Aligned:
+    """Alignments of several pieces of text, one after the other.
 
-    ``remembered`` bounds how many words are kept between slices; it changes no result.
+    ``sizes`` has the A tokens, B tokens and groups of every piece, ``spelled`` its groups as text, and
+    ``links`` those of all pieces, an A id above a B id, which end at ``ends``.
     """
 
-    def __init__(self, byte_bpe: str, pieces: bytes, remembered: int = 200_000):
+    sizes: np.ndarray
+    spelled: list[bytes | None]
+    links: np.ndarray
+    ends: np.ndarray
+
+
+class Aligner:
+    """Aligns byte-level BPE tokens (A) with SentencePiece tokens (B) that fall back to bytes."""
+
+    def __init__(self, byte_bpe: str, pieces: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.a = Tokenizer.from_str(byte_bpe)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.remembered = remembered
-        self.known: dict[str, tuple] = {}
-        self.a_size = {i: len(token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.b_bytes = []
+        self.a_bytes = np.zeros(self.a.get_vocab_size(), np.int64)
+        for token, i in self.a.get_vocab().items():
+            self.a_bytes[i] = len(token)  # one character stands for each byte
+        self.b_spelled = []
         for i in range(self.b.get_piece_size()):
             piece = self.b.id_to_piece(i)
             one = bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
-            self.b_bytes.append(one)
-
-    def pieces(self, text: str | None) -> list[str]:
-        """The parts of a text that are aligned alone; each stands behind one more space."""
+            self.b_spelled.append(one)
+        self.b_bytes = np.array(list(map(len, self.b_spelled)))
+        # An id as text, before another of its group and as the last of it, for A and then for B.
+        ids = [f"{i}{end}" for i in range(len(self.a_bytes)) for end in ",|"]
+        self.ids = pa.array(ids + [f"{i}{end}" for i in range(len(self.b_bytes)) for end in ",;"])
+
+    def parts(self, text: str | None) -> list[str]:
+        """The pieces of a text that are aligned alone; each stands behind one more space."""
         return SINGLE_SPACE.split(text) if text else []
 
-    def learn(self, pieces: set[str]) -> None:
-        """Make the alignment of every piece known."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        new = list(pieces.difference(self.known))
-        encoded = self.a.encode_batch_fast([" " + piece for piece in new], add_special_tokens=False)
-        for piece, a, b in zip(new, encoded, self.b.encode(new, num_threads=1)):
-            self.known[piece] = self._align(piece, a, b)
-
-    def _align(self, piece: str, a, b: list[int]) -> tuple | None:
-        """(groups, sizes, links) of a piece, or None if the tokens do not spell it.
-
-        ``sizes`` counts the A tokens, B tokens and groups. A link is the A id above the B id.
-        """
-        text, a_ids = (" " + piece).encode("utf-8", "replace"), a.ids
-        a_ends, b_ends = (
-            list(accumulate(map(size, ids)))
-            for size, ids in ((self.a_size.__getitem__, a_ids), (lambda i: len(self.b_bytes[i]), b))
+    def align(self, pieces: list[str], at_once: int = 20_000) -> Aligned:
+        """Align all pieces; those that the tokens do not spell have no groups and None as text."""
+        done = [self._align(pieces[i : i + at_once]) for i in range(0, len(pieces), at_once)]
+        if not done:
+            return Aligned(np.zeros((0, 3), np.int64), [], np.empty(0, np.int64), np.zeros(1, np.int64))
+        lengths = np.concatenate([np.diff(d.ends) for d in done])
+        return Aligned(
+            np.concatenate([d.sizes for d in done]),
+            [text for d in done for text in d.spelled],
+            np.concatenate([d.links for d in done]),
+            np.append(0, np.cumsum(lengths)),
         )
-        if b"".join(map(self.b_bytes.__getitem__, b)) != text or not a_ends or a_ends[-1] != len(text):
-            return None
-        a_upto, b_upto = dict(zip(a_ends, count(1))), dict(zip(b_ends, count(1)))
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted(a_upto.keys() & b_upto.keys()):
-            i_end, j_end = a_upto[end], b_upto[end]
-            groups.append(f"{','.join(map(str, a_ids[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
-            while i < i_end and j < j_end:
-                links.append(a_ids[i] << 32 | b[j])
-                step = a_ends[i] - b_ends[j]
-                i, j = i + (step <= 0), j + (step >= 0)
-            i, j = i_end, j_end
-        return ";".join(groups), (len(a_ids), len(b), len(groups)), np.array(links, np.int64)
-
-    def groups(self, text: str | None) -> str:
-        """The groups of a text as ``a1,a2|b1;a3|b2,b3``, or nothing if the tokens do not spell it."""
-        pieces = self.pieces(text)
-        self.learn(set(pieces))
-        found = [self.known[piece] for piece in pieces]
-        return "" if None in found else ";".join(f[0] for f in found)
-
-    def measure(self, texts: list[str | None]) -> dict[str, np.ndarray | list]:
+
+    def _align(self, pieces: list[str]) -> Aligned:
+        texts = [" " + piece for piece in pieces]
+        a_lists = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        b_lists = self.b.encode(pieces, num_threads=1)
+        spelled = [b"".join(map(self.b_spelled.__getitem__, ids)) for ids in b_lists]
+        wrong = [i for i, (text, found) in enumerate(zip(texts, spelled)) if text.encode("utf-8", "replace") != found]
+        for i in wrong:
+            a_lists[i], b_lists[i] = [], []
+        a_sizes, b_sizes = (np.array(list(map(len, lists))) for lists in (a_lists, b_lists))
+        a, b = (np.fromiter(chain.from_iterable(lists), np.int64) for lists in (a_lists, b_lists))
+        a_ends, b_ends = np.cumsum(self.a_bytes[a]), np.cumsum(self.b_bytes[b])
+
+        a_upto, b_upto = (dict(zip(ends.tolist(), count(1))) for ends in (a_ends, b_ends))
+        common = sorted(a_upto.keys() & b_upto.keys())
+        a_cuts, b_cuts = (np.fromiter(map(upto.__getitem__, common), np.int64) for upto in (a_upto, b_upto))
+
+        # Within a group, every end of either tokenizer closes the overlap of one token with another.
+        closed = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, closed)] << 32 | b[np.searchsorted(b_ends, closed)]
+
+        # A group is written as its A ids, then its B ids.
+        a_last, b_last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_last[a_cuts - 1] = b_last[b_cuts - 1] = 1
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(np.append(0, b_cuts)[:-1], np.diff(a_cuts, prepend=0))] = 2 * a + a_last
+        b_first = 2 * len(self.a_bytes)
+        order[np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))] = b_first + 2 * b + b_last
+        written = self.ids.take(pa.array(order))
+        text = (written.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+        places = np.frombuffer(written.buffers()[1], np.int32)[np.append(0, np.cumsum(a_sizes + b_sizes))].tolist()
+        spelled = [text[start:end] for start, end in zip(places, places[1:])]
+        for i in wrong:
+            spelled[i] = None
+
+        piece_ends = np.append(0, np.cumsum(_sums(self.a_bytes[a], np.append(0, np.cumsum(a_sizes)))))
+        groups = np.searchsorted(np.array(common, np.int64), piece_ends, "right")
+        sizes = np.stack([a_sizes, b_sizes, np.diff(groups)], 1)
+        return Aligned(sizes, spelled, links, np.searchsorted(closed, piece_ends, "right"))
+
+    def measure(self, texts: list[str]) -> dict[str, np.ndarray | list]:
         """What a slice of texts keeps until the counts over all texts are known.
 
         Distinct pieces and distinct links are numbered within the slice. ``text_pieces`` has the piece
         numbers of all texts, ``piece_links`` the link numbers of all pieces, each with its ends.
         """
-        parted = [self.pieces(text) for text in texts]
-        distinct = set().union(*parted)
-        self.learn(distinct)
-        parted = [[] if any(self.known[p] is None for p in set(pieces)) else pieces for pieces in parted]
-        number = {piece: i for i, piece in enumerate(set().union(*parted))}
-        found = [self.known[piece] for piece in number]
-        sizes = np.array([f[1] for f in found], np.int64).reshape(-1, 3)
-        links = np.concatenate([np.empty(0, np.int64), *(f[2] for f in found)])
-        piece_ends = np.cumsum([0, *(len(f[2]) for f in found)])
-        pairs, piece_links = np.unique(links, return_inverse=True)
-        text_pieces = np.fromiter((number[p] for pieces in parted for p in pieces), np.int64)
+        number: defaultdict[str, int] = defaultdict(count().__next__)
+        parted = [list(map(number.__getitem__, self.parts(text))) for text in texts]
+        found = self.align(list(number))
+        wrong = {i for i, text in enumerate(found.spelled) if text is None}
+        if wrong:
+            parted = [[] if wrong.intersection(pieces) else pieces for pieces in parted]
+        text_pieces = np.fromiter(chain.from_iterable(parted), np.int64)
         text_ends = np.cumsum([0, *map(len, parted)])
+        pairs, piece_links = np.unique(found.links, return_inverse=True)
         digests = [
-            hashlib.sha256(";".join([self.known[p][0] for p in pieces]).encode()).hexdigest() if pieces else ""
+            hashlib.sha256(b"".join(map(found.spelled.__getitem__, pieces))[:-1]).hexdigest() if pieces else ""
             for pieces in parted
         ]
         owner = np.repeat(np.arange(len(texts)), np.diff(text_ends))
-        held = np.unique(owner * max(len(found), 1) + text_pieces)
-        owner, piece = np.divmod(held, max(len(found), 1))
-        spans = np.diff(piece_ends)[piece]
-        at = np.arange(spans.sum()) + np.repeat(piece_ends[piece] - np.cumsum(spans) + spans, spans)
+        owner, piece = np.divmod(np.unique(owner * max(len(number), 1) + text_pieces), max(len(number), 1))
+        spans = np.diff(found.ends)[piece]
+        at = np.arange(spans.sum()) + np.repeat(found.ends[piece] - np.cumsum(spans) + spans, spans)
         held = np.unique(np.repeat(owner, spans) * max(len(pairs), 1) + piece_links[at])
         return {
-            "sizes": _sums(sizes[text_pieces], text_ends),
+            "sizes": _sums(found.sizes[text_pieces], text_ends),
             "digests": digests,
             "pairs": pairs,
             "holders": np.bincount(held % max(len(pairs), 1), minlength=len(pairs)),
             "text_pieces": text_pieces,
             "text_ends": text_ends,
             "piece_links": piece_links,
-            "piece_ends": piece_ends,
+            "piece_ends": found.ends,
         }
 
 
@@ -154,10 +180,14 @@ def align_texts(docs: DataFrame, byte_bpe_file: str, piece_file: str) -> DataFra
     files = docs.sparkSession.sparkContext.broadcast(_load(byte_bpe_file, piece_file))
     made: list[Aligner] = []
 
+    def spell(aligner: Aligner, text: str | None) -> str:
+        found = aligner.align(aligner.parts(text)).spelled
+        return "" if None in found else b"".join(found)[:-1].decode()
+
     def convert(texts: list[str | None]) -> list[list[str]]:
         if not made:
             made.append(Aligner(*files.value))
-        return [[made[0].groups(text) for text in texts]]
+        return [[spell(made[0], text) for text in texts]]
 
     return map_texts(docs, convert, "groups string")
 
