@@ -1,9 +1,8 @@
 """Column profiles: missing values, histograms and box-plot statistics.
 
-Quantiles are computed per group without collecting a group into one place. Exact quantiles
-count each distinct value per group (a partial aggregate, so hot groups are reduced map-side),
-bracket each wanted order statistic with a quantile sketch, and rank only the few distinct values
-inside the bracket. The approximate variant stops at the sketch.
+Exact quantiles count each distinct value per group (a partial aggregate, so hot groups are reduced
+map-side) and look up the wanted ranks among these counts, whose running totals no task computes alone.
+The approximate variant reads them from a quantile sketch instead.
 """
 
 from __future__ import annotations
@@ -14,15 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
-from cellar.workspace import materialize
+from cellar.operators.ranking import quantiles, running_totals
+from cellar.workspace import stored
 
 QUARTILES = [0.25, 0.5, 0.75]
 
-# Widest group, in distinct values, whose quantiles are computed in one aggregation buffer.
-DISTINCT_LIMIT = 200_000
-
 
 def missing_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per column: column, has_missing, n_missing (NULL or NaN), in one pass over the data."""
@@ -58,8 +54,10 @@ def _whiskers(values: DataFrame, stats: DataFrame, keys: Sequence[str], weight:
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     w = F.col(weight) if weight else F.lit(1)
-    renamed = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "n", "q1", "median", "q3")
-    cond = [values[k].eqNullSafe(renamed[f"_s_{k}"]) for k in keys]
+    # One row per group, stored so that it is broadcast where it is small and no hot group is shuffled.
+    few = stored(stats, "box-quartiles")
+    renamed = few.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "n", "q1", "median", "q3")
+    cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
     joined = values.join(renamed, cond).drop(*[f"_s_{k}" for k in keys])
     return joined.groupBy(*keys).agg(
         F.first("n").alias("n"),
@@ -74,146 +72,8 @@ def _whiskers(values: DataFrame, stats: DataFrame, keys: Sequence[str], weight:
     )
 
 
-def exact_quantiles(
-    long: DataFrame,
-    keys: Sequence[str],
-    probs: Sequence[float] = QUARTILES,
-    accuracy: int = 10000,
-    counts: DataFrame | None = None,
-    max_distinct: int = DISTINCT_LIMIT,
-) -> DataFrame:
-    """Exact linearly interpolated quantiles (position (n-1)p) of ``value`` per group of ``keys``.
-
-    Returns keys, n and q0.. (one column per probability). One aggregate first measures the
-    widest group in distinct values. Groups with at most ``max_distinct`` distinct values run
-    ``percentile`` over the value counts, whose state per group is bounded by that check. Wider
-    groups use :func:`bracketed_quantiles`, in which no task holds a whole group.
-    """
-    if not keys:
-        whole = F.lit(0).alias("_all")
-        out = exact_quantiles(
-            long.select(whole, "value"),
-            ["_all"],
-            probs,
-            accuracy,
-            counts.select(whole, "value", "cnt") if counts is not None else None,
-            max_distinct,
-        )
-        return out.drop("_all")
-    keys = list(keys)
-    counts = counts if counts is not None else long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    widest = counts.groupBy(*keys).count().agg(F.max("count").alias("w")).first()["w"] or 0
-    if widest <= max_distinct:
-        q = F.percentile(F.col("value"), list(probs), F.col("cnt"))
-        stats = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"), q.alias("q"))
-        return stats.select(*keys, "n", *[F.col("q")[i].alias(f"q{i}") for i in range(len(probs))])
-    return bracketed_quantiles(long, keys, probs, accuracy, counts)
-
-
-def bracketed_quantiles(
-    long: DataFrame,
-    keys: Sequence[str],
-    probs: Sequence[float],
-    accuracy: int,
-    counts: DataFrame,
-) -> DataFrame:
-    """Exact quantiles for groups of any width.
-
-    A quantile sketch per group brackets each wanted order statistic between two values whose
-    ranks lie on either side of it; one aggregate counts the values below each bracket exactly;
-    only the distinct values inside a bracket are then ranked with a window. A window holds at most
-    8n/accuracy rows, and fewer when values repeat, because the counts table has one row per
-    distinct value. A bracket that fails its rank check falls back to the full value range, so
-    the result is always exact.
-    """
-    keys = list(keys)
-    margin = 4.0 / accuracy
-    edges = [max(p - margin, 0.0) for p in probs] + [min(p + margin, 1.0) for p in probs]
-    sketch = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", edges, accuracy).alias("edge")
-    )
-    k = len(probs)
-    brackets = sketch.select(
-        *keys,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("qi"),
-                        F.lit(float(p)).alias("p"),
-                        F.col("edge")[i].alias("lo"),
-                        F.col("edge")[k + i].alias("hi"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("b"),
-    ).select(*keys, "n", "b.*")
-    pos = (F.col("n") - 1).cast("double") * F.col("p")
-    brackets = brackets.withColumn("r0", F.floor(pos).cast("bigint")).withColumn(
-        "r1", F.least(F.col("r0") + 1, F.col("n") - 1)
-    ).withColumn("frac", pos - F.col("r0"))
-
-    def on_keys(left: DataFrame, right: DataFrame) -> DataFrame:
-        renamed = right.select(*[F.col(c).alias(f"_b_{c}") if c in keys else F.col(c) for c in right.columns])
-        cond = [left[c].eqNullSafe(renamed[f"_b_{c}"]) for c in keys]
-        return left.join(renamed, cond).drop(*[f"_b_{c}" for c in keys])
-
-    checked = (
-        on_keys(counts, brackets)
-        .groupBy(*keys, "qi")
-        .agg(
-            F.sum(F.when(F.col("value") < F.col("lo"), F.col("cnt")).otherwise(0)).alias("below"),
-            F.sum(F.when(F.col("value") <= F.col("hi"), F.col("cnt")).otherwise(0)).alias("upto"),
-        )
-    )
-    valid = (F.col("below") <= F.col("r0")) & (F.col("upto") >= F.col("r1") + 1)
-    final = _join_null_safe(brackets, checked, [*keys, "qi"]).select(
-        *keys,
-        "n",
-        "qi",
-        "r0",
-        "r1",
-        "frac",
-        F.when(valid, F.col("lo")).alias("lo"),
-        F.when(valid, F.col("hi")).alias("hi"),
-        F.when(valid, F.col("below")).otherwise(0).alias("below"),
-    )
-    inside = on_keys(counts, final).where(
-        (F.col("lo").isNull() | (F.col("value") >= F.col("lo"))) & (F.col("hi").isNull() | (F.col("value") <= F.col("hi")))
-    )
-    order = Window.partitionBy(*keys, "qi").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = inside.withColumn("start", F.col("below") + F.coalesce(F.sum("cnt").over(order), F.lit(0)))
-
-    def covers(rank: str):
-        return (F.col("start") <= F.col(rank)) & (F.col(rank) < F.col("start") + F.col("cnt"))
-
-    per_q = ranked.groupBy(*keys, "qi").agg(
-        F.first("n").alias("n"),
-        F.min(F.when(covers("r0"), F.col("value"))).alias("v0"),
-        F.min(F.when(covers("r1"), F.col("value"))).alias("v1"),
-        F.first("frac").alias("frac"),
-    )
-    q = F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac")
-    return per_q.groupBy(*keys).agg(
-        F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("qi", q.alias("q")))).alias("qs")
-    ).select(*keys, "n", *[F.col("qs")[i]["q"].alias(f"q{i}") for i in range(k)])
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in keys]
-    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in keys])
-
-
 def box_stats(
-    df: DataFrame,
-    features: Sequence[str],
-    by: Sequence[str],
-    exact: bool = True,
-    accuracy: int = 10000,
-    max_distinct: int = DISTINCT_LIMIT,
+    df: DataFrame, features: Sequence[str], by: Sequence[str], exact: bool = True, accuracy: int = 10000
 ) -> DataFrame:
     """Box-plot statistics per (feature, group): n, q1, median, q3, whiskers and outlier count.
 
@@ -226,8 +86,9 @@ def box_stats(
     keys = [*by, "feature"]
     long = _long(df, features, by)
     if exact:
-        values = materialize(long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt")))
-        stats = exact_quantiles(long, keys, QUARTILES, accuracy, counts=values, max_distinct=max_distinct).select(
+        counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+        values = running_totals(counts, keys, "value", ["cnt"])
+        stats = quantiles(values, keys, QUARTILES).select(
             *keys, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
         )
         weight = "cnt"
@@ -248,7 +109,7 @@ def box_stats(
     )
 
 
-def histogram(df: DataFrame, col: str, max_bins: int = 50, max_distinct: int = DISTINCT_LIMIT) -> DataFrame:
+def histogram(df: DataFrame, col: str, max_bins: int = 50) -> DataFrame:
     """Equal-width histogram with the bin count from the Freedman-Diaconis rule, capped at ``max_bins``.
 
     Bin i covers [m + i(M-m)/k, m + (i+1)(M-m)/k); the maximum goes to the last bin and empty bins
@@ -260,18 +121,16 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50, max_distinct: int = D
     vals = df.select(F.col(col).alias("x")).where(F.col("x").isNotNull())
     if not integral:
         vals = vals.where(~F.isnan("x"))
-    counts = materialize(vals.groupBy("x").agg(F.count(F.lit(1)).alias("cnt")))
-    long = vals.select(F.col("x").cast("double").alias("value"))
-    value_counts = counts.select(F.col("x").cast("double").alias("value"), "cnt")
-    quartiles = exact_quantiles(long, [], [0.25, 0.75], counts=value_counts, max_distinct=max_distinct).first()
-    row = counts.agg(F.sum("cnt").alias("n"), F.min("x").alias("m"), F.max("x").alias("M")).first()
-    row = {"n": row["n"], "m": row["m"], "M": row["M"], "q": [quartiles["q0"], quartiles["q1"]] if quartiles else None}
-    n = row["n"] or 0
+    counts = vals.groupBy("x", F.col("x").cast("double").alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
+    ranked = running_totals(counts, [], "value", ["cnt"])
+    q = quantiles(ranked, [], [0.25, 0.75]).first()
+    row = ranked.agg(F.min("x").alias("m"), F.max("x").alias("M")).first()
+    n = q["n"] or 0
     schema = "bin int, lo double, hi double, n bigint"
     if n == 0:
         return spark.createDataFrame([], schema)
     m, M = row["m"], row["M"]
-    iqr = row["q"][1] - row["q"][0]
+    iqr = q["q1"] - q["q0"]
     h = 2.0 * iqr / n ** (1.0 / 3.0)
     if M == m:
         k = 1
@@ -286,7 +145,7 @@ def histogram(df: DataFrame, col: str, max_bins: int = 50, max_distinct: int = D
         bin_of = F.least(F.floor(((F.col("x") - F.lit(m)) * F.lit(k)) / F.lit(M - m)), F.lit(k - 1))
     else:
         bin_of = F.least(F.floor((F.col("x") - F.lit(float(m))) * F.lit(float(k)) / F.lit(float(M - m))), F.lit(k - 1))
-    per_bin = counts.groupBy(bin_of.cast("int").alias("bin")).agg(F.sum("cnt").alias("n"))
+    per_bin = ranked.groupBy(bin_of.cast("int").alias("bin")).agg(F.sum("cnt").alias("n"))
     span, lo = float(M) - float(m), F.lit(float(m))
     bins = spark.range(k).select(
         F.col("id").cast("int").alias("bin"),

@@ -53,3 +53,13 @@ def materialize(df: DataFrame) -> DataFrame:
     gc.collect()
     context._jvm.System.gc()
     return stored
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh path in the work folder and read it back.
+
+    Spark knows the size of a stored table, so a join broadcasts it if it is small, and only then.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

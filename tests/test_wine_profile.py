@@ -104,7 +104,7 @@ def test_auc_equals_pair_counting(spark):
     pos = [s for s, y in rows if y == 1]
     neg = [s for s, y in rows if y == 0]
     brute = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg) / (len(pos) * len(neg))
-    assert math.isclose(evaluate.roc_auc(df, "y", "s", buckets=8).first()["auc"], brute, rel_tol=1e-12)
+    assert math.isclose(evaluate.roc_auc(df, "y", "s").first()["auc"], brute, rel_tol=1e-12)
 
 
 def test_split_independent_of_partitioning(spark, medium):
@@ -140,17 +140,29 @@ def test_split_without_key_is_complete_and_disjoint(spark):
     assert train.join(test, "id").count() == 0
 
 
-@pytest.mark.parametrize("which", ["medium", "odd"])
-def test_bracketed_quantiles_match_exact_sql(spark, request, which):
-    folder = request.getfixturevalue(which)
-    labelled = wine.wine_samples(spark, folder).withColumn("label", wine.high_quality())
-    forced = profile.box_stats(labelled, wine.MEASUREMENTS, ["label"], exact=True, max_distinct=0)
-    same_rows(rows_of(forced), duck(folder, wine.BOX_STATS_SQL))
-    lines = spark.read.parquet(f"{folder}/lineitem.parquet")
-    forced_lines = profile.box_stats(lines, lineitem.LINE_MEASURES, ["l_returnflag"], exact=True, max_distinct=0)
-    same_rows(rows_of(forced_lines), duck(folder, lineitem.LINEITEM_BOX_STATS_SQL))
-
+def test_quantiles_and_auc_of_groups_spread_over_many_partitions(spark):
+    import random
 
-def test_bracketed_histogram_matches(spark, medium):
-    df = wine.wine_samples(spark, medium)
-    assert rows_of(profile.histogram(df, "quality", max_distinct=0)) == rows_of(profile.histogram(df, "quality"))
+    import numpy as np
+
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "a", "a", "b", None]), round(rnd.gauss(0, 9), 2), rnd.randint(0, 1)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v double, y int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        boxes = {r["g"]: r for r in profile.box_stats(df, ["v"], ["g"]).collect()}
+        aucs = {r["g"]: r["auc"] for r in evaluate.roc_auc(df, "y", "v", ["g"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for g in ("a", "b", None):
+        values = [v for k, v, _ in rows if k == g]
+        assert boxes[g]["n"] == len(values)
+        assert [boxes[g][q] for q in ("q1", "median", "q3")] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]))
+        pos, neg = ([v for k, v, y in rows if k == g and y == side] for side in (1, 0))
+        brute = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
+        assert math.isclose(aucs[g], brute, rel_tol=1e-12)
+
+
+def test_profiles_of_tables_without_values(spark):
+    none = spark.createDataFrame([(None, 0)], "v double, g int")
+    assert profile.box_stats(none, ["v"], ["g"]).isEmpty() and profile.histogram(none, "v").isEmpty()
