@@ -40,7 +40,7 @@ def missing_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     )
 
 
-def _long(df: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+def feature_values(df: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """(by..., feature, value) for every non-NULL, non-NaN feature value."""
     entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])
     return (
@@ -84,7 +84,7 @@ def box_stats(
     """
     by = list(by)
     keys = [*by, "feature"]
-    long = _long(df, features, by)
+    long = feature_values(df, features, by)
     if exact:
         counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
         values = running_totals(counts, keys, "value", ["cnt"])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cellar.functions.numbers import parse_number
 from cellar.functions.timestamps import invoice_time
+from cellar.operators.baskets import cohort_retention, item_pairs
 from cellar.operators.clean import (
     GUEST_CUSTOMER,
     clean_transactions,
@@ -222,6 +223,17 @@ def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def basket_pairs(spark: SparkSession, folder: str, min_support: float = 0.001) -> DataFrame:
+    """Products often bought on one invoice, with support, confidence and lift."""
+    return item_pairs(cleansed_lines(spark, folder), "InvoiceNo", "StockCode", min_support)
+
+
+def retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by the month of their first purchase, and how many of them buy in each later month."""
+    named = cleansed_lines(spark, folder).where(~F.col("CustomerID").isin(GUEST_CUSTOMER, ""))
+    return cohort_retention(named, "CustomerID", "Date")
+
+
 def published_reports(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Totals, top ten customers and countries of one published sales table, read by its name."""
     name = published_sales(spark, folder, table)
@@ -382,3 +394,21 @@ DESCRIBE_PUBLISHED_SQL = (
     "('source_file', 'string', 9), ('ingested_at', 'timestamp', 10), ('total', 'double', 11), "
     "('Date', 'date', 12)) AS t(col_name, data_type, ordinal)"
 )
+BASKET_PAIRS_SQL = (
+    f"WITH i AS (SELECT DISTINCT InvoiceNo, StockCode FROM ({duck.CLEANSED}) WHERE InvoiceNo IS NOT NULL), "
+    "t AS (SELECT count(DISTINCT InvoiceNo) AS baskets FROM i), "
+    "n AS (SELECT StockCode, count(*) AS n FROM i GROUP BY StockCode), "
+    "p AS (SELECT a.StockCode AS item_a, b.StockCode AS item_b, count(*) AS n_both FROM i a JOIN i b "
+    "ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode GROUP BY ALL) "
+    "SELECT item_a, item_b, n_both, a.n AS n_a, b.n AS n_b, n_both / baskets AS support, n_both / a.n AS confidence_ab, "
+    "n_both / b.n AS confidence_ba, n_both * baskets / (a.n * b.n) AS lift FROM p, t, n a, n b "
+    "WHERE a.StockCode = item_a AND b.StockCode = item_b AND n_both * 1000 >= baskets"
+)
+RETENTION_BY_COHORT_SQL = (
+    f"WITH m AS (SELECT DISTINCT CustomerID, date_trunc('month', Date) AS month FROM ({duck.CLEANSED}) "
+    "WHERE CustomerID NOT IN ('123456', '') AND Date IS NOT NULL), "
+    "c AS (SELECT *, min(month) OVER (PARTITION BY CustomerID) AS cohort FROM m), "
+    "s AS (SELECT cohort, count(DISTINCT CustomerID) AS size FROM c GROUP BY cohort) "
+    "SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, "
+    "count(*) AS active, size AS cohort_size, count(*) / size AS retention FROM c JOIN s USING (cohort) GROUP BY cohort, month, size"
+)

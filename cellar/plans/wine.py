@@ -154,6 +154,19 @@ def binned_auc(spark: SparkSession, folder: str, score: str = "alcohol", thresho
     return _all_groups(found)
 
 
+def batch_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the measurements of new samples lie from those that models were fitted on, by colour.
+
+    Each sample counts once. There is a row for each colour and measurement, also without values.
+    """
+    labelled, new = wine_samples(spark, folder), spark.read.parquet(table_path(folder, "wine_batch"))
+    once = [df.select("sample_id", "is_red", *MEASUREMENTS).dropDuplicates(["sample_id", "is_red"]) for df in (labelled, new)]
+    found = evaluate.distribution_distance(*once, MEASUREMENTS, ["is_red"])
+    rows = spark.createDataFrame([(red, m) for red in (0, 1) for m in MEASUREMENTS], "is_red int, feature string")
+    counts = (F.coalesce(f"n_{side}", F.lit(0)).alias(name) for side, name in (("left", "n_train"), ("right", "n_new")))
+    return rows.join(found, ["is_red", "feature"], "left").select("is_red", "feature", *counts, "ks")
+
+
 # --- check SQL (DuckDB) --------------------------------------------------------------------
 
 _STACKED = (
@@ -219,3 +232,16 @@ HISTOGRAM_SQL = (
     "count(*) AS n FROM v, k GROUP BY 1) "
     "SELECT b.bin, b.lo, b.hi, COALESCE(c.n, 0) AS n FROM b LEFT JOIN c USING (bin) ORDER BY b.bin"
 )
+# NaN is left out by its text, as DuckDB takes it for impossible where a file's statistics do not show it.
+BATCH_DRIFT_SQL = " UNION ALL ".join(
+    f"SELECT r.is_red, '{m}' AS feature, count(t) AS n_train, count(b) AS n_new, "
+    "CASE WHEN count(t) > 0 AND count(b) > 0 THEN max(ks) END AS ks FROM (VALUES (0), (1)) r(is_red) LEFT JOIN ("
+    "SELECT is_red, CASE WHEN side = 0 THEN v END AS t, CASE WHEN side = 1 THEN v END AS b, "
+    "abs(sum(1 - side) OVER upto / sum(1 - side) OVER whole - sum(side) OVER upto / sum(side) OVER whole) AS ks "
+    f"FROM (SELECT DISTINCT is_red, sample_id, 0 AS side, CAST(nullif(CAST({m} AS VARCHAR), 'nan') AS DOUBLE) AS v FROM {_STACKED} "
+    f"UNION ALL SELECT DISTINCT is_red, sample_id, 1, CAST(nullif(CAST({m} AS VARCHAR), 'nan') AS DOUBLE) FROM wine_batch) "
+    "WHERE v IS NOT NULL "
+    "WINDOW upto AS (PARTITION BY is_red ORDER BY v), whole AS (PARTITION BY is_red)"
+    ") d ON r.is_red = d.is_red GROUP BY r.is_red"
+    for m in MEASUREMENTS
+)
