@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -11,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellar.operators.clean import clean_transactions
 from cellar.operators.models import score
-from cellar.sources.tables import table_exists
 
 # Landed invoice lines: every business column as text, plus where and when the line landed.
 LANDING_SCHEMA = T.StructType(
@@ -35,18 +35,44 @@ LANDING_SCHEMA = T.StructType(
 )
 
 
-def _sink(stream: DataFrame, table_path: str, checkpoint: str, once: bool) -> StreamingQuery:
-    """Append every micro-batch to a plain Parquet table, so rows published before stay readable.
+# Marks a folder whose batch is written completely.
+COMPLETE = "_complete"
+
+
+def _move(store, source, target) -> None:
+    if not store.rename(source, target):
+        raise OSError(f"{source} could not be moved to {target}")
+
 
-    A batch leaves a mark beside the checkpoint once it is written, and a restart skips marked batches.
-    Only a crash between the last file of a batch and its mark can write that batch again.
+def append_once(batch: DataFrame, number: int, table_path: str, staging: str) -> None:
+    """Append a micro-batch to a Parquet table, however often it is tried.
+
+    The batch is written to a folder of its own under ``staging``, which is marked once it is complete.
+    Then its files are moved into the table. A repeated call finds the marked folder and moves what is
+    still there, so it never writes a second copy. Folders of interrupted writes are left unmarked.
     """
+    spark = batch.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    attempts, table = path(f"{staging.rstrip('/')}/{number}"), path(table_path)
+    store = attempts.getFileSystem(spark._jsc.hadoopConfiguration())
+    tried = [status.getPath() for status in store.listStatus(attempts)] if store.exists(attempts) else []
+    complete = [attempt for attempt in tried if store.exists(path(attempt, COMPLETE))]
+    if not complete:
+        complete = [path(attempts, uuid.uuid4().hex)]
+        batch.write.parquet(complete[0].toString())
+        store.create(path(complete[0], COMPLETE)).close()
+    store.mkdirs(table)
+    for status in store.listStatus(complete[0]):
+        name = status.getPath().getName()
+        if name.startswith("part-") and not store.exists(path(table, name)):
+            _move(store, status.getPath(), path(table, name))
+
+
+def _sink(stream: DataFrame, table_path: str, checkpoint: str, once: bool) -> StreamingQuery:
+    """Append every micro-batch once to a plain Parquet table, so rows published before stay readable."""
 
     def append(batch: DataFrame, number: int) -> None:
-        mark = f"{checkpoint.rstrip('/')}-written/{number}"
-        if not table_exists(batch.sparkSession, mark):
-            batch.write.mode("append").parquet(table_path)
-            batch.sparkSession.range(1).write.parquet(mark)
+        append_once(batch, number, table_path, f"{checkpoint.rstrip('/')}-staged")
 
     writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")

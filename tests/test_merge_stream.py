@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellar.operators.clean import clean_transactions
 from cellar.operators.merge import upsert
 from cellar.plans import models as jobs
 from cellar.plans.wine import FEATURES
+from cellar.streaming import jobs as streams
 from cellar.streaming.jobs import ingest_invoices, score_arrivals
 
 
@@ -63,3 +65,33 @@ def test_scoring_stream_equals_batch_scoring(spark, medium, small, tmp_path):
     want = score(batch, model, FEATURES)
     assert got.count() == batch.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("moved", [None, 0, 1, 2, 3])
+def test_interrupted_batch_is_appended_once(spark, tmp_path, monkeypatch, moved):
+    """Stops while a batch is written (None), then before, between and after the moves of its three files."""
+    table, staging = str(tmp_path / "table"), str(tmp_path / "staged")
+    spark.range(5).write.parquet(table)
+    batch = spark.range(100, 160, numPartitions=3)
+    move, done = streams._move, []
+
+    def stop(*args):
+        if len(done) == moved:
+            raise InterruptedError
+        done.append(move(*args))
+
+    if moved is None:
+        batch.limit(7).write.parquet(f"{staging}/4/unfinished")
+    else:
+        with monkeypatch.context() as patch:
+            patch.setattr(streams, "_move", stop)
+            if moved < 3:
+                with pytest.raises(InterruptedError):
+                    streams.append_once(batch, 4, table, staging)
+            else:
+                streams.append_once(batch, 4, table, staging)
+    for _ in range(2):
+        streams.append_once(batch, 4, table, staging)
+        assert sorted(r[0] for r in spark.read.parquet(table).collect()) == [*range(5), *range(100, 160)]
+    streams.append_once(spark.range(1), 5, table, staging)
+    assert spark.read.parquet(table).count() == 66
