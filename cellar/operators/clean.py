@@ -143,16 +143,25 @@ def validation_reasons(
     return F.filter(F.array(*checks), lambda r: r.isNotNull())
 
 
-def validate_lines(
+def check_lines(
     df: DataFrame, qty: str = "Quantity", price: str = "UnitPrice", date_col: str = "InvoiceDate"
-) -> tuple[DataFrame, DataFrame]:
-    """Split lines into (passing, quarantined).
+) -> DataFrame:
+    """Every line with ``reasons``, the failed checks, and ``readable``, whether there are none.
 
-    Quarantined lines are those whose quantity, price or date cannot be read; they carry an extra
-    ``reasons`` array. Passing lines come through unchanged. Missing customers and negative or zero
+    A line fails if its quantity, price or date cannot be read. Missing customers and negative or zero
     numbers are not failures.
     """
     checked = df.withColumn("reasons", validation_reasons(qty, price, date_col))
-    bad = checked.where(F.size("reasons") > 0)
-    good = checked.where(F.size("reasons") == 0).drop("reasons")
-    return good, bad
+    return checked.withColumn("readable", F.size("reasons") == 0)
+
+
+def validate_lines(
+    df: DataFrame, qty: str = "Quantity", price: str = "UnitPrice", date_col: str = "InvoiceDate"
+) -> tuple[DataFrame, DataFrame]:
+    """Split lines into (passing, quarantined) by :func:`check_lines`.
+
+    Quarantined lines carry an extra ``reasons`` array. Passing lines come through unchanged.
+    """
+    checked = check_lines(df, qty, price, date_col)
+    good = checked.where("readable").drop("readable", "reasons")
+    return good, checked.where("not readable").drop("readable")

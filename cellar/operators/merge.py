@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cellar.sources.tables import table_exists
 from cellar.workspace import materialize
 
-BUCKET = "key_bucket"
+# Partition columns: how many buckets the table has, and the bucket of the row's key.
+BUCKETS, BUCKET = "key_buckets", "key_bucket"
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -40,12 +41,18 @@ def upsert(
     Unseen keys are inserted, known keys get the new row. With ``order``, the row with the greatest of
     these values wins among incoming and stored rows of a key, so an older batch that is run again
     leaves newer rows in place; on a tie the incoming row wins.
+
+    ``buckets`` holds for a new table: the more there are, the less of the table a small merge rewrites. The
+    number is stored with the table, and later merges keep to it.
     """
+    exists = table_exists(spark, path)
+    if exists and (stored := spark.read.parquet(path).select(BUCKETS).first()):
+        buckets = stored[0]
     incoming = latest_per_key(updates, key, list(order) or [key])
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    incoming = materialize(incoming.withColumn(BUCKET, bucket))
-    if not table_exists(spark, path):
-        incoming.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+    incoming = materialize(incoming.withColumn(BUCKETS, F.lit(buckets)).withColumn(BUCKET, bucket))
+    if not exists:
+        incoming.repartition(BUCKET).write.partitionBy(BUCKETS, BUCKET).parquet(path)
         return spark.read.parquet(path)
     current = spark.read.parquet(path)
     touched = current.join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
@@ -59,7 +66,7 @@ def upsert(
         .repartition(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(BUCKETS, BUCKET)
         .parquet(path)
     )
     return spark.read.parquet(path)

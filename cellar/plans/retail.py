@@ -19,6 +19,7 @@ from cellar.functions.timestamps import invoice_time
 from cellar.operators.baskets import cohort_retention, item_pairs
 from cellar.operators.clean import (
     GUEST_CUSTOMER,
+    check_lines,
     clean_transactions,
     fill_nulls,
     negative_rows,
@@ -26,7 +27,6 @@ from cellar.operators.clean import (
     positive_rows,
     rows_equal,
     sign_class,
-    validate_lines,
     with_total,
 )
 from cellar.operators.report import count_rows, preview, revenue_by, sort_by, top_k
@@ -287,16 +287,22 @@ def quantity_census(spark: SparkSession, folder: str) -> DataFrame:
     ).select("c.class", "c.n")
 
 
-def quarantine_lines(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write unreadable lines, with reasons, to a quarantine table and return that table.
+def split_by_validation(spark: SparkSession, folder: str, path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store all lines by whether they can be read; returns (passing, quarantined) lines.
 
-    The other lines go unchanged to a table beside it, whose path ends in ``-passed``.
+    The lines are scanned and checked once. Each side then reads its own part of the stored table.
+    Passing lines are unchanged, quarantined ones carry their reasons.
     """
-    good, bad = validate_lines(invoice_lines(spark, folder))
-    path = path or fresh_path(spark, "quarantine")
-    write_table(bad, path)
-    write_table(good, f"{path}-passed")
-    return read_table(spark, path)
+    checked = check_lines(invoice_lines(spark, folder))
+    path = path or fresh_path(spark, "validated_lines")
+    write_table(checked, path, partition_by=["readable"])
+    table = spark.read.schema(checked.schema).parquet(path)
+    return table.where("readable").drop("readable", "reasons"), table.where("not readable").drop("readable")
+
+
+def quarantine_lines(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Unreadable lines, with reasons, from the stored and validated table."""
+    return split_by_validation(spark, folder, path)[1]
 
 
 def negative_lines(spark: SparkSession, folder: str) -> DataFrame:

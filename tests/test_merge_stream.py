@@ -30,6 +30,14 @@ def test_upsert_inserts_replaces_and_is_idempotent(spark, tmp_path):
     assert once == twice == [(1, t1, 0.1), (2, t2, 0.5), (3, t2, 0.3)]
 
 
+def test_merges_keep_the_number_of_buckets(spark, tmp_path):
+    path = str(tmp_path / "scores")
+    rows = spark.range(50).selectExpr("id", "0 AS p")
+    upsert(spark, rows, path, "id", buckets=8)
+    merged = upsert(spark, rows.selectExpr("id", "1 AS p"), path, "id", buckets=5)
+    assert merged.count() == 50 and merged.where("p = 0").isEmpty()
+
+
 def test_invoice_stream_survives_restarts(spark, small, tmp_path):
     lines = spark.read.parquet(f"{small}/invoice_lines.parquet")
     landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "table", "ckpt"))

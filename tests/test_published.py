@@ -48,3 +48,34 @@ def test_older_batch_leaves_newer_rows(spark):
     for at, score in ((2, 0.7), (1, 0.3)):
         table = upsert(spark, spark.createDataFrame([(5, at, score)], kind), path, "id", ["at"])
     assert [(r["at"], r["score"]) for r in table.collect()] == [(2, 0.7)]
+
+
+# Made-up lines: A and B land twice in other files, C twice in one file, D once.
+DELIVERIES = [
+    ("1", "A", None, "day1", 1),
+    ("1", "A", None, "day2", 5),
+    ("1", "A", None, "day3", 9),
+    ("2", "B", "x", "day2", 4),
+    ("2", "B", "x", "day1", 2),
+    ("3", "C", "x", "day1", 3),
+    ("3", "C", "x", "day1", 3),
+    ("4", "D", "x", "day3", 7),
+]
+
+
+def test_redelivered_lines_name_their_first_file(spark, tmp_path):
+    rows = spark.createDataFrame(DELIVERIES, "InvoiceNo string, StockCode string, Country string, source_file string, s int")
+    rows.selectExpr("* EXCEPT (s)", "timestamp_seconds(s) AS ingested_at").write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    found = retail.redelivered_lines(spark, str(tmp_path)).select(
+        "StockCode", "source_file", "first_source_file", F.unix_seconds("first_ingested_at")
+    )
+    assert sorted(map(tuple, found.collect())) == [("A", "day2", "day1", 1), ("A", "day3", "day1", 1), ("B", "day2", "day1", 2)]
+
+
+def test_every_line_passes_or_is_quarantined(spark, small):
+    lines = retail.invoice_lines(spark, small)
+    passing, quarantined = retail.split_by_validation(spark, small)
+    assert passing.columns == lines.columns and quarantined.where("size(reasons) = 0").isEmpty()
+    both = passing.unionByName(quarantined.drop("reasons"))
+    assert both.exceptAll(lines).isEmpty() and lines.exceptAll(both).isEmpty()
+    assert retail.check_lines(passing).where("not readable").isEmpty() and not quarantined.isEmpty()
