@@ -1,8 +1,8 @@
 """Keep one occurrence of every line, where lines that differ in little count as the same.
 
 Lines are compared as sequences of words in lower case, whatever white space and punctuation part them.
-Equal lines are grouped first. Distinct lines are similar if few enough words have to be changed, added or left out to turn
-one into the other. Similar lines form connected groups, of which the first occurrence stays.
+Equal lines are grouped first. Distinct lines are similar if few enough words have to be changed, added or
+left out to turn one into the other. Similar lines form connected groups, of which the first occurrence stays.
 
 Each change breaks two pairs of neighbouring words at most. If all lines sort their word pairs in the
 same order, similar lines therefore share one among the first few, one more than changes can break.
@@ -11,7 +11,8 @@ they are rare; the order affects the cost, not the result.
 
 Large groups of variants of one line are connected first, by comparing each line with the smallest
 that shares one of its first three pairs. Then only lines that are not yet connected are compared with
-each other. Where many lines share a word pair but are not similar, the cost grows with the square of
+each other. Pairs are compared by short codes of their words first, and those that may be similar by the
+words themselves, which are read from the texts again. Where many lines share a word pair but are not similar, the cost grows with the square of
 their number. All work is done by built-in functions.
 """
 
@@ -136,21 +137,27 @@ def _odd_words(words: Column, half: int) -> Column:
     return F.aggregate(words, _long(0), flip)
 
 
+def _text_key(doc_id: Column, text: Column) -> Column:
+    """Tells texts apart, also those that share an id or have none."""
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text"))
+
+
 def distinct_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Every distinct line that has a word: line, first (doc_id, at), codes, pairs, odd0, odd1.
+    """Every distinct line that has a word: line, first (doc, at), codes, pairs, odd0, odd1.
 
-    ``line`` is a hash of the words, ``at`` the number of the line in its text. ``codes`` has one of 127
-    characters for each word, enough to measure how many differ. ``pairs`` has the first word pairs, of
+    ``line`` is a hash of the words, ``doc`` the key of a text and ``at`` the number of the line in it. ``codes``
+    has one of 127 characters for each word; lines are no more similar than these. ``pairs`` has the first word pairs, of
     which similar lines share one. A changed word flips two bits of ``odd0`` and ``odd1`` at most.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-    words = lines.where(_has_word(F.col("raw"))).select("doc_id", "at", line_words(F.col("raw")).alias("words"))
+    doc = _text_key(F.col("doc_id"), F.col("text")).alias("doc")
+    lines = docs.select(doc, F.posexplode(F.split("text", "\n")).alias("at", "raw"))
+    words = lines.where(_has_word(F.col("raw"))).select("doc", "at", line_words(F.col("raw")).alias("words"))
 
     def number(word: Column) -> Column:
         length = F.least(F.octet_length(word), F.lit(63)).cast("long")
         return F.shiftleft(length, 58).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 6))
 
-    hashed = words.select("doc_id", "at", F.transform("words", number).alias("hashes"))
+    hashed = words.select("doc", "at", F.transform("words", number).alias("hashes"))
     code = F.transform("hashes", lambda h: F.char(F.pmod(h, F.lit(127)) + 1))
     broken = F.floor(2 * (1 - similarity) * F.size("hashes") + 1e-9).cast("int")
     fields = {
@@ -159,10 +166,10 @@ def distinct_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         "odd0": _odd_words(F.col("hashes"), 0),
         "odd1": _odd_words(F.col("hashes"), 1),
     }
-    place = F.struct("doc_id", "at", *(x.alias(name) for name, x in fields.items()))
+    place = F.struct("doc", "at", *(x.alias(name) for name, x in fields.items()))
     first = hashed.select(F.xxhash64("hashes").alias("line"), place.alias("first"))
     first = first.groupBy("line").agg(F.min("first").alias("first"))
-    return first.select("line", F.struct("first.doc_id", "first.at").alias("first"), *(f"first.{x}" for x in fields))
+    return first.select("line", F.struct("first.doc", "first.at").alias("first"), *(f"first.{x}" for x in fields))
 
 
 def _may_be_similar(a: str, b: str, similarity: float) -> Column:
@@ -173,18 +180,51 @@ def _may_be_similar(a: str, b: str, similarity: float) -> Column:
     return (more <= changes) & (flipped + more <= 2 * changes)
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of lines whose word edit similarity is high enough."""
-    texts = lines.select("line", "codes")
-    a, b = (texts.select(F.col("line").alias(x), F.col("codes").alias(f"{x}_codes")) for x in "ab")
-    longer = "greatest(length(a_codes), length(b_codes))"
+def _changes_at_most(a: str, b: str, longer: str, similarity: float) -> str:
+    """SQL for whether two texts, a character for each word, are within the changes allowed."""
     changes = f"cast({1 - similarity!r} * {longer} + 1e-9 as int)"
-    within = f"levenshtein(a_codes, b_codes, {changes}) >= 0"  # -1 stands for more changes
-    return pairs.join(a, "a").join(b, "b").where(within).select("a", "b")
+    return f"levenshtein({a}, {b}, {changes}) >= 0"  # -1 stands for more changes
+
+
+def _numbered(words: str) -> Column:
+    """A character for each word: that of its place among the distinct words of both lines."""
+    places = F.transform(words, lambda word: F.lpad(F.hex(F.array_position("known", word)), 4, "0"))
+    return F.decode(F.unhex(F.array_join(places, "")), "UTF-16BE")
 
 
-def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Links a, b that connect the similar ones among distinct lines (see ``distinct_lines``)."""
+# Places below the first surrogate have a character of their own.
+MOST_KNOWN = 0xD7FF
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of lines whose word edit similarity is high enough.
+
+    Codes show which pairs may be similar. Their lines are cut from the texts again and compared word by
+    word. Only lines with over 55,000 distinct words between them are judged by their codes.
+    """
+    coded = lines.select("line", "codes", "first")
+    a, b = (coded.select(F.col("line").alias(x), F.col("codes").alias(f"{x}_codes")) for x in "ab")
+    longer = "greatest(length(a_codes), length(b_codes))"
+    near = pairs.join(a, "a").join(b, "b").where(_changes_at_most("a_codes", "b_codes", longer, similarity))
+    near = materialize(near.select("a", "b"))
+
+    wanted = near.select(F.col("a").alias("line")).union(near.select("b")).distinct()
+    places = coded.join(wanted, "line").groupBy("first.doc").agg(F.collect_list(F.struct("line", "first.at")).alias("cut"))
+    keyed = docs.select(_text_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
+    same = (F.col("key.text") == F.col("doc.text")) & F.col("key.doc_id").eqNullSafe(F.col("doc.doc_id"))
+    cut = keyed.join(places, same).select(F.split("text", "\n").alias("lines"), F.explode("cut").alias("cut"))
+    words = cut.select("cut.line", line_words(F.get("lines", F.col("cut.at"))).alias("words"))
+    words = materialize(words.groupBy("line").agg(F.first("words").alias("words")))
+
+    a, b = (words.select(F.col("line").alias(x), F.col("words").alias(f"{x}_words")) for x in "ab")
+    both = near.join(a, "a").join(b, "b").withColumn("known", F.array_distinct(F.concat("a_words", "b_words")))
+    numbered = both.select("a", "b", F.size("known").alias("n_known"), *(_numbered(f"{x}_words").alias(x * 2) for x in "ab"))
+    within = _changes_at_most("aa", "bb", "greatest(length(aa), length(bb))", similarity)
+    return numbered.where(f"n_known > {MOST_KNOWN} or {within}").select("a", "b")
+
+
+def similar_lines(lines: DataFrame, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Links a, b that connect the similar ones among the distinct lines of texts (see ``distinct_lines``)."""
     if not 2 / 3 < similarity <= 1:
         raise ValueError("similarity must be over 2/3 and at most 1")
     fields = ["line", F.length("codes").alias("size"), "odd0", "odd1"]
@@ -192,14 +232,14 @@ def similar_lines(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     smallest = F.first("a").over(Window.partitionBy("key").orderBy("a.line"))
     tops = listed.select("a", smallest.alias("b")).where("a.line != b.line")
     pairs = tops.where(_may_be_similar("a", "b", similarity)).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
-    joined = materialize(_similar(pairs.distinct(), lines, similarity))
+    joined = materialize(_similar(pairs.distinct(), lines, docs, similarity))
     groups = connected_components(joined).withColumnRenamed("node", "line")
     grouped = lines.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     listed = grouped.select(F.explode("pairs").alias("key"), "component", *fields)
     apart = (F.col("a.component") < F.col("b.component")) & _may_be_similar("a", "b", similarity)
     met = listed.alias("a").join(listed.alias("b"), (F.col("a.key") == F.col("b.key")) & apart)
     met = met.select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
-    return joined.union(_similar(materialize(met.distinct()), lines, similarity))
+    return joined.union(_similar(materialize(met.distinct()), lines, docs, similarity))
 
 
 def remove_repeated_lines(
@@ -208,18 +248,20 @@ def remove_repeated_lines(
     """Texts with one occurrence of each group of similar lines, and n_lines and n_removed.
 
     The occurrence in the smallest doc_id stays, and there the first. Lines without a word stay where
-    they are and are not counted in ``n_lines``. Null texts stay null. Repeated rows of a doc_id count
-    as one document and get equal results. The columns of ``docs`` named in ``carry`` are returned
+    they are and are not counted in ``n_lines``. Null texts stay null. Rows with equal id and text count as
+    one document and get equal results; other rows with the same id, or none, are documents of their own. The columns of ``docs`` named in ``carry`` are returned
     too; the results replace any of the same name.
     """
     lines = store(distinct_lines(docs, similarity), "distinct-lines")
-    groups = connected_components(similar_lines(lines, similarity)).withColumnRenamed("node", "line")
+    groups = connected_components(similar_lines(lines, docs, similarity)).withColumnRenamed("node", "line")
     rooted = lines.select("line", "first").join(groups, "line", "left")
     kept = rooted.groupBy(F.coalesce("component", "line").alias("root")).agg(F.min("first").alias("first"))
-    places = kept.groupBy(F.col("first.doc_id").alias("id")).agg(F.collect_list("first.at").alias("kept"))
+    places = kept.groupBy("first.doc").agg(F.collect_list("first.at").alias("kept"))
     carried = [c for c in carry if c not in ("text", "n_lines", "n_removed")]
-    texts = docs.select("doc_id", F.split("text", "\n").alias("lines"), F.struct(*carried).alias("row"))
-    joined = texts.join(places, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    key = _text_key(F.col("doc_id"), F.col("text")).alias("key")
+    texts = docs.select(key, F.split("text", "\n").alias("lines"), F.struct(*carried).alias("row"))
+    same = (F.col("key.text") == F.col("doc.text")) & F.col("key.doc_id").eqNullSafe(F.col("doc.doc_id"))
+    joined = texts.join(places, same, "left")
     none = F.array().cast("array<int>")
     places_kept = joined.select("row", "lines", F.coalesce("kept", none).alias("kept"))
     left = F.filter("lines", lambda x, i: ~_has_word(x) | F.array_contains("kept", i))

@@ -154,6 +154,26 @@ def test_similar_lines_equal_brute_force(spark):
     assert found == set(group)
 
 
+def test_lines_with_one_change_too_many_stay(spark):
+    """Lines of 40 words allow 8 changes; these have 9, and some changed words look alike to short codes."""
+    rng, texts = random.Random(8), []
+    for i in range(0, 600, 2):
+        line = prose(5_000 + i, 40).split()
+        other = list(line)
+        for at in rng.sample(range(40), 9):
+            other[at] = f"new{rng.randrange(10**6)}"
+        texts += [(i, " ".join(line)), (i + 1, " ".join(other))]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    assert line_dedup.remove_repeated_lines(df).where("n_removed > 0").isEmpty()
+
+
+def test_documents_with_one_id_or_none_keep_lines_of_their_own(spark):
+    texts = [(1, "red apple pie\nfirst own line"), (1, "second own thing\nred apple pie"), (None, "red apple pie"), (None, "a b c")]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    left = "\n".join(r["text"] for r in line_dedup.remove_repeated_lines(df).collect()).split("\n")
+    assert Counter(x for x in left if x) == Counter({line for _, t in texts for line in t.split("\n")})
+
+
 def test_benchmark_passages_are_found_despite_changes(spark):
     item = prose(70, 30)
     words = item.split()
