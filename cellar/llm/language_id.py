@@ -66,7 +66,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most likely language and its calibrated probability; ``und`` for a text without letters."""
-        if not has_letter(text):
+        if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         chances = _softmax(self.scores(text) * self.sharpness)
         best = int(chances.argmax())
@@ -128,7 +128,12 @@ def fit_language(
 
 
 def learn_language(docs: DataFrame, rows: int = 6_000) -> LanguageModel:
-    """Fit on at most ``rows`` of the documents whose ``lang`` is known."""
+    """Fit on at most ``rows`` of the documents whose ``lang`` is known.
+
+    Without any documents the model knows no language and calls every text ``und``.
+    """
+    if docs.isEmpty():
+        return LanguageModel([], np.zeros((1, 0), np.float32))
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     found = sample_texts(docs, known.select("doc_id", "lang"), rows).toPandas()
     found = found.sort_values(["doc_id", "text"])
@@ -139,7 +144,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Language of every whole text: doc_id, lang_pred, score, rejected.
 
     ``lang_pred`` is ``und`` with score 0 for null, empty and letterless texts. ``rejected`` marks
-    predictions less certain than the model's calibrated bound. Repeated rows get repeated results.
+    predictions less certain than the model's calibrated bound. Repeated rows get repeated results, and an empty table an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -121,7 +121,12 @@ def text_rates(docs: DataFrame) -> np.ndarray:
 def learn_quality(
     docs: DataFrame, good: DataFrame, unlabelled: DataFrame, rows: int = 10_000
 ) -> QualityModel:
-    """Fit on the texts of at most ``rows`` trusted good ids and as many unlabelled ids."""
+    """Fit on the texts of at most ``rows`` trusted good ids and as many unlabelled ids.
+
+    Without any documents there is nothing to tell apart, and the model scores every text 0.5.
+    """
+    if docs.isEmpty():
+        return QualityModel([], [], 0.0, 0.5)
     return fit_quality(*(text_rates(sample_texts(docs, ids, rows)) for ids in (good, unlabelled)))
 
 
@@ -140,6 +145,6 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Score every whole text: doc_id, score from 0 to 1.
 
     Null and empty texts have all statistics 0 and get the score that the model gives to these.
-    Repeated rows get repeated results.
+    Repeated rows get repeated results, and an empty table an empty one.
     """
     return docs.select("doc_id", quality_score(model)("text").alias("score"))

@@ -120,7 +120,13 @@ def fit_forest(
 
 
 def learn_rules(docs: DataFrame, labels: DataFrame, rows: int = 10_000) -> Forest:
-    """Fit on the texts of at most ``rows`` labelled ids (doc_id, quality)."""
+    """Fit on the texts of at most ``rows`` labelled ids (doc_id, quality).
+
+    Without any documents the forest has no splits and judges by the base rules alone.
+    """
+    if docs.isEmpty():
+        leaf = np.zeros((1, 1), int)
+        return Forest(leaf, leaf * 0.0, leaf, leaf, leaf * 0.0, base=0.0, depth=0)
     known = labels.where("quality is not null").select("doc_id", "quality")
     sample = sample_texts(docs, known, rows)
     graded = sample.select(F.col("quality").alias("doc_id"), "text")
@@ -141,7 +147,8 @@ def apply_rules(
 
     A text fails the base rules if it has fewer than ``least_words`` words, or if more than
     ``most_repeated`` percent of them lie in five-word runs that recur. Others are kept if the
-    forest's log-odds reach ``threshold``. Null texts count as empty and fail.
+    forest's log-odds reach ``threshold``. Null texts count as empty and fail. Repeated rows get repeated verdicts, and
+    an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(forest)
 

@@ -1,10 +1,10 @@
 """Toxicity classifier trained by weak supervision.
 
-Many weak voters look at a text: each lexicon voter knows one word or word beginning, each pattern
-voter one habit of spelling, and one speaks for texts without any such word. A generative label model learns from their votes alone how often each
-fires on toxic and on clean texts, and how far voters repeat each other, and so gives every text a
-posterior chance of being toxic. A linear classifier over all words and word beginnings is then
-trained on these posteriors, and scores texts on its own.
+Many weak voters look at a text: each lexicon voter knows one word or word beginning, each pattern voter
+one habit of spelling, and one speaks for texts without any such word. A generative label model learns
+from their votes alone how often each fires on toxic and on clean texts, and how far voters repeat each
+other, and so gives every text a posterior chance of being toxic. A linear classifier over the words and
+word beginnings of the lexicon is then trained on these posteriors, and scores texts on its own.
 """
 
 from __future__ import annotations

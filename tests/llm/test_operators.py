@@ -1,11 +1,16 @@
 """Text operators against brute force, exact round trips and held-out accuracy, on rows made up here."""
 
+import hashlib
 import os
 import random
+import re
+import tempfile
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -18,6 +23,7 @@ from cellar.llm import (
     line_dedup,
     quality_classifier,
     quality_rules,
+    queries,
     simhash,
     substring_dedup,
     toxicity,
@@ -245,6 +251,155 @@ def test_empty_tables(spark):
     assert bpe.encode_texts(none, TOKENIZER).isEmpty()
 
 
+LABELS = "doc_id long, quality int, toxic int"
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """Writes the tables that the jobs read, from made-up rows."""
+
+    def write(docs, labels, bench=()):
+        tables = {
+            "documents": (docs, "doc_id long, text string, lang string, source string, n_chars long"),
+            "labels": (labels, LABELS),
+            "benchmark": (bench, "item_id long, text string"),
+        }
+        path = tempfile.mkdtemp(dir=tmp_path)
+        for name, (rows, schema) in tables.items():
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{path}/{name}.parquet")
+        return path
+
+    return write
+
+
+JUDGES = [queries.toxicity_scores, queries.quality_scores, queries.document_languages, queries.rule_verdicts]
+
+
+def test_jobs_on_empty_tables_return_empty_results(spark, folder):
+    path = folder([], [])
+    for job in [*JUDGES, corpus_pipeline.run]:
+        found = job(spark, path)
+        assert found.isEmpty() and "doc_id" in found.columns
+
+
+def graded(n: int) -> tuple[list, list]:
+    """Made-up documents, a third of them junk and some with an invented insult, and their labels."""
+    docs, labels = [], []
+    for i in range(n):
+        words = prose(i, 40).split()
+        junk, rude = i % 3 == 0, i % 5 == 0
+        text = " ".join(f"{w}$$$" if junk else w for w in words) + (" grumbok snorvel" if rude else "")
+        docs.append((i, text if i % 2 else text.replace("a", "ø"), ("oo", "aa")[i % 2], "s", len(text)))
+        labels.append((i, int(not junk), int(rude)))
+    return docs, labels
+
+
+def test_held_out_labels_change_no_score(spark, folder):
+    docs, labels = graded(400)
+    held = {4: 2, 5: 0, 3: 1}
+    for job, fold in ((queries.toxicity_scores, 4), (queries.quality_scores, 5), (queries.document_languages, 3)):
+        out = {i for i, *_ in docs if zlib.crc32(str(i).encode()) % fold == held[fold]}
+        turned = [(i, 1 - q, 1 - t) if i in out else (i, q, t) for i, q, t in labels]
+        renamed = [(i, t, "zz" if i in out and fold == 3 else lang, s, n) for i, t, lang, s, n in docs]
+        before, after = (
+            {r["doc_id"]: r for r in job(spark, folder(*tables)).collect()} for tables in ((docs, labels), (renamed, turned))
+        )
+        assert before == after and {i for i, r in before.items() if r["held_out"]} == out
+
+
+def test_pipeline_keeps_clean_documents_once(spark, folder):
+    """Good texts stay, junk, copies and benchmark passages go, and repeated lines stay once."""
+    docs, labels = graded(300)
+    shared, leak = prose(9_001, 30), prose(9_002, 40)
+    clean = [(1_000 + i, f"{prose(2_000 + i, 50)}\n{shared}", "aa", "s", 0) for i in range(5)]
+    extra = [(2_000, clean[0][1], "aa", "s", 0), (2_001, f"{prose(2_100, 30)} {leak}", "aa", "s", 0), (2_002, None, None, None, None)]
+    path = folder(docs + clean + extra, labels, [(1, leak)])
+    texts = bpe.decode_ids(corpus_pipeline.run(spark, path), TOKENIZER)
+    kept = {r["doc_id"]: r["text"] for r in texts.collect()}
+    assert {1_000 + i for i in range(5)} <= kept.keys() and 2_001 not in kept
+    assert not kept.get(2_000)  # a copy loses its lines first; of documents without text one stays
+    assert sum(text.count(shared) for text in kept.values()) == 1
+    good = {i for i, q, _ in labels if q}
+    assert len(good & kept.keys()) > 0.9 * len(good) and len(kept.keys() - good - {1_000 + i for i in range(5)}) < 10
+
+
+def brute_counts(text: str | None) -> tuple[int, ...]:
+    """Words, their characters, symbols, repeated lines and words in repeated five-word windows."""
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    runs = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+    repeated = {i + k for i in range(len(words) - 4) if runs[tuple(words[i : i + 5])] > 1 for k in range(5)}
+    return len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated)
+
+
+def test_rule_counts_equal_brute_force(spark, docs, rows):
+    rng = random.Random(6)
+    odd = ["".join(rng.choices(["a ", "b ", "é\u00a0", "\n", "\t", "\x0b", "\r\n", "\x1c", "# ", "<|>"], k=rng.randrange(80))) for _ in range(300)]
+    more = spark.createDataFrame([(1_000 + i, t, "clash") for i, t in enumerate(odd)], docs.schema)
+    forest = quality_rules.learn_rules(docs.limit(0), None)
+    found = quality_rules.apply_rules(docs.union(more), forest)
+    names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    want = Counter()
+    for i, text in [*rows, *((1_000 + i, t) for i, t in enumerate(odd))]:
+        n, *counts = brute_counts(text)
+        want[i, n, *counts, n < 10 or 100 * counts[-1] > 20 * n] += 1
+    assert Counter(map(tuple, found.select(names).collect())) == want
+
+
+def test_fingerprints_equal_their_definition(rows):
+    for _, text in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        runs = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(run.encode(), 42) for run in runs]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint((text or "").encode()) % 2**64 == want
+
+
+def test_chat_digests_equal_their_source(spark):
+    rng = random.Random(2)  # made-up turns, some of which hold control strings
+    odd = ["<|im_end|>", "<|im_start|>assistant ok", "<\\\\|im_sep|>", "é😀", "a b", "\n", ""]
+    turns = [
+        (c, t, rng.choice(["user", "assistant", "system"]), rng.choice([None, "".join(rng.choices(odd, k=4))]))
+        for c in range(60)
+        for t in range(rng.randrange(1, 6))
+    ]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").repartition(4)
+    formatted = chat.format_chats(df, TOKENIZER)
+    found = {r["conv_id"]: tuple(r)[1:5] for r in chat.chat_digests(formatted).collect()}
+    for c in found:
+        own = [(role, text or "") for i, _, role, text in turns if i == c]
+        told, loss = "".join(f"{r}\n{t}\n" for r, t in own), "".join(t for r, t in own if r == "assistant")
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (told, loss)]
+        assert found[c] == (len(own), digests[0], len(loss), digests[1])
+
+
+def test_benchmark_overlaps_equal_comparing_all_pairs(spark):
+    """Every alignment of every text with every item, where 13 words in a row have two changes at most."""
+    rng = random.Random(12)
+    items = [(i, prose(600 + i, rng.choice((13, 20, 30)))) for i in range(12)]
+    texts = []
+    for i in range(60):
+        words = rng.choice(items)[1].split()
+        start = rng.randrange(max(1, len(words) - 12))
+        piece = words[start : start + rng.randrange(11, 20)]
+        for at in rng.sample(range(len(piece)), rng.randrange(4)):
+            piece[at] = "changed"
+        texts.append((i, " ".join([prose(700 + i, 20), *piece, prose(800 + i, 20)])))
+    want = set()
+    for doc, text in texts:
+        for item, passage in items:
+            a, b = text.split(), passage.split()
+            starts = ((i, j) for i in range(len(a) - 12) for j in range(len(b) - 12))
+            if any(sum(x != y for x, y in zip(a[i : i + 13], b[j : j + 13])) <= 2 for i, j in starts):
+                want.add((doc, item))
+    schema = "{} long, text string"
+    found = decontaminate.find_overlaps(
+        spark.createDataFrame(texts, schema.format("doc_id")), spark.createDataFrame(items, schema.format("item_id"))
+    )
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == want and 10 < len(want) < 60
+
+
 def test_line_fingerprint_has_the_bits_of_most_hashes(spark):
     rng = np.random.default_rng(5)
     sizes = [1, 2, 15, 16, 31, 255, 256, 700]
