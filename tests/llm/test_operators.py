@@ -107,7 +107,8 @@ def test_repeated_passages_equal_brute_force(docs, rows):
         starts = [i for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1]
         gone = {k for i in starts for k in range(i, i + 35)}
         want[doc, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)] += 1
-    assert Counter(map(tuple, substring_dedup.remove_repeats(docs).collect())) == want
+    for size in (700, 4_000_000):
+        assert Counter(map(tuple, substring_dedup.remove_repeats(docs, slice_size=size).collect())) == want
 
 
 def test_one_of_each_group_of_similar_lines_stays(spark):
