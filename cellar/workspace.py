@@ -7,7 +7,6 @@ cluster and outlive the application, so a later one finds the runs and models of
 
 from __future__ import annotations
 
-import gc
 import os
 import uuid
 
@@ -42,24 +41,25 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used for intermediate results that a job reads several times, so the input is scanned and
     aggregated once; a lost executor re-reads the checkpoint instead of recomputing the lineage.
-    Spark deletes the shuffle files behind a result when its driver collects garbage, which on an idle
-    driver may take half an hour. Asking for a collection frees the executors' disks at once.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(f"{work_dir(df.sparkSession)}/checkpoints")
-    stored = df.checkpoint(eager=True)
-    del df
-    gc.collect()
-    context._jvm.System.gc()
-    return stored
+    return df.checkpoint(eager=True)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh path in the work folder and read it back.
+    """Write ``df`` to a fresh path in the work folder, compressed, and read it back.
 
-    Spark knows the size of a stored table, so a join broadcasts it if it is small, and only then.
+    Takes a fraction of the room of a checkpoint. Spark knows the size of a stored table, so a join
+    broadcasts it if it is small, and only then.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the caller wrote in the same run and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
