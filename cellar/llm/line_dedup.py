@@ -23,8 +23,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cellar.llm.components import connected_components
-from cellar.llm.storage import store
-from cellar.workspace import materialize
+from cellar.workspace import materialize, stored
 
 
 def _long(value: int) -> Column:
@@ -252,7 +251,7 @@ def remove_repeated_lines(
     one document and get equal results; other rows with the same id, or none, are documents of their own. The columns of ``docs`` named in ``carry`` are returned
     too; the results replace any of the same name.
     """
-    lines = store(distinct_lines(docs, similarity), "distinct-lines")
+    lines = stored(distinct_lines(docs, similarity), "distinct-lines")
     groups = connected_components(similar_lines(lines, docs, similarity)).withColumnRenamed("node", "line")
     rooted = lines.select("line", "first").join(groups, "line", "left")
     kept = rooted.groupBy(F.coalesce("component", "line").alias("root")).agg(F.min("first").alias("first"))

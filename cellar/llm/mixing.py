@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cellar.llm.storage import store
+from cellar.workspace import stored
 
 
 def word_count(text: Column) -> Column:
@@ -53,7 +53,7 @@ def plan_mix(docs: DataFrame, weights: list[float], most_repeats: float = 3, see
     """
     sized = docs.select("doc_id", "source", "text", word_count(F.col("text")).alias("size"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = store(share_targets(repeating_weights(sizes, weights), most_repeats), "mix-targets")
+    targets = stored(share_targets(repeating_weights(sizes, weights), most_repeats), "mix-targets")
     # The stored table's size is known, so it is broadcast only where it is small.
     targets = targets.withColumnRenamed("source", "of").drop("weight")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)

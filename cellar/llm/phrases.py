@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cellar.llm.storage import store
+from cellar.workspace import stored
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -243,7 +243,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     phrase that only ever occurs within a longer one is left out. Equal scores are ranked by ``a``, then
     by phrase. Null texts are empty, repeated rows count each, and an empty table has no phrases.
     """
-    counts = store(phrase_counts(docs, least, longest), "phrase-counts")
+    counts = stored(phrase_counts(docs, least, longest), "phrase-counts")
     all_words = counts.where("size = 0").groupBy("lang").agg(F.sum("n").alias("n"))
     known = counts.where("size > 0").select("lang", "phrase", "size", F.col("n").alias("a"))
     phrases = known.where("size > 1")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from cellar.llm.rolling import rolling, word_hashes
-from cellar.llm.storage import store
+from cellar.workspace import stored
 
 
 def _contained(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -71,7 +71,7 @@ def _slices(docs: DataFrame, size: int) -> DataFrame:
 
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     packed = rows.mapInArrow(pack, f"ids array<{kind}>, ends binary, texts binary")
-    return store(packed.withColumn("slice", F.monotonically_increasing_id()), "text-slices")
+    return stored(packed.withColumn("slice", F.monotonically_increasing_id()), "text-slices")
 
 
 def _words(ends: pa.Scalar, texts: pa.Scalar) -> list[list[bytes]]:

@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cellar.llm import bpe, decontaminate, line_dedup, quality_classifier, queries, simhash
-from cellar.llm.storage import store
 from cellar.sources import read_parquet
-from cellar.workspace import fresh_path, table_path
+from cellar.workspace import discard, fresh_path, stored, table_path
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """Stored documents with a unique ``row_key``, as ids may be null or repeated."""
-    return store(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,10 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each result is stored and read again."""
-    docs = read_parquet(spark, table_path(sf_dir, "documents"))
+    """Apply all stages to the documents of a folder; each result is stored and read again.
+
+    Once a stage has been stored, the result of the stage before it is deleted.
+    """
+    docs, last = read_parquet(spark, table_path(sf_dir, "documents")), None
     for name, stage in STAGES:
         path = fresh_path(spark, f"corpus-{name.replace(' ', '-')}")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = read_parquet(spark, path)
+        if last:
+            discard(spark, last)
+        last = path
     return docs
