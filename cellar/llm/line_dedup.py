@@ -11,9 +11,9 @@ they are rare; the order affects the cost, not the result.
 
 Large groups of variants of one line are connected first, by comparing each line with the smallest
 that shares one of its first three pairs. Then only lines that are not yet connected are compared with
-each other. Pairs are compared by short codes of their words first, and those that may be similar by the
-words themselves, which are read from the texts again. Where many lines share a word pair but are not similar, the cost grows with the square of
-their number. All work is done by built-in functions.
+each other. Pairs are compared by short codes of their words first, and those that may be similar by
+wide codes, for which the lines are read from the texts again. Where many lines share a word pair but are
+not similar, the cost grows with the square of their number. All work is done by built-in functions.
 """
 
 from __future__ import annotations
@@ -185,21 +185,25 @@ def _changes_at_most(a: str, b: str, longer: str, similarity: float) -> str:
     return f"levenshtein({a}, {b}, {changes}) >= 0"  # -1 stands for more changes
 
 
-def _numbered(words: str) -> Column:
-    """A character for each word: that of its place among the distinct words of both lines."""
-    places = F.transform(words, lambda word: F.lpad(F.hex(F.array_position("known", word)), 4, "0"))
-    return F.decode(F.unhex(F.array_join(places, "")), "UTF-16BE")
+# Characters below the first surrogate, which stand for words.
+CHARACTERS = 0xD700
 
 
-# Places below the first surrogate have a character of their own.
-MOST_KNOWN = 0xD7FF
+def _characters(words: str, shift: int) -> Column:
+    """A text with one of 55,000 characters for each word, taken from its hash from bit ``shift`` on."""
+
+    def code(word: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(word), shift)
+        return F.lpad(F.hex(F.pmod(bits, F.lit(CHARACTERS)) + 1), 4, "0")
+
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of lines whose word edit similarity is high enough.
 
-    Codes show which pairs may be similar. Their lines are cut from the texts again and compared word by
-    word. Only lines with over 55,000 distinct words between them are judged by their codes.
+    Short codes show which pairs may be similar. Their lines are cut from the texts again and compared by
+    two independent wide codes for each word. Both must agree, so different words all but never pass as one.
     """
     coded = lines.select("line", "codes", "first")
     a, b = (coded.select(F.col("line").alias(x), F.col("codes").alias(f"{x}_codes")) for x in "ab")
@@ -213,13 +217,15 @@ def _similar(pairs: DataFrame, lines: DataFrame, docs: DataFrame, similarity: fl
     same = (F.col("key.text") == F.col("doc.text")) & F.col("key.doc_id").eqNullSafe(F.col("doc.doc_id"))
     cut = keyed.join(places, same).select(F.split("text", "\n").alias("lines"), F.explode("cut").alias("cut"))
     words = cut.select("cut.line", line_words(F.get("lines", F.col("cut.at"))).alias("words"))
-    words = materialize(words.groupBy("line").agg(F.first("words").alias("words")))
-
-    a, b = (words.select(F.col("line").alias(x), F.col("words").alias(f"{x}_words")) for x in "ab")
-    both = near.join(a, "a").join(b, "b").withColumn("known", F.array_distinct(F.concat("a_words", "b_words")))
-    numbered = both.select("a", "b", F.size("known").alias("n_known"), *(_numbered(f"{x}_words").alias(x * 2) for x in "ab"))
-    within = _changes_at_most("aa", "bb", "greatest(length(aa), length(bb))", similarity)
-    return numbered.where(f"n_known > {MOST_KNOWN} or {within}").select("a", "b")
+    wide = words.select("line", _characters("words", 0).alias("low"), _characters("words", 32).alias("high"))
+    wide = materialize(wide.groupBy("line").agg(F.first("low").alias("low"), F.first("high").alias("high")))
+
+    a, b = (wide.select(F.col("line").alias(x), F.struct("low", "high").alias(f"{x}_wide")) for x in "ab")
+    longer = "greatest(length(a_wide.low), length(b_wide.low))"
+    both = near.join(a, "a").join(b, "b")
+    for half in ("low", "high"):
+        both = both.where(_changes_at_most(f"a_wide.{half}", f"b_wide.{half}", longer, similarity))
+    return both.select("a", "b")
 
 
 def similar_lines(lines: DataFrame, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
