@@ -29,7 +29,9 @@ from cellar.operators.clean import (
     sign_class,
     with_total,
 )
+from cellar.operators.history import match_returns, most_common_value, value_periods
 from cellar.operators.report import count_rows, preview, revenue_by, sort_by, top_k
+from cellar.operators.segments import customer_segments
 from cellar.plans import duck
 from cellar.sources.tables import describe_table, read_table, register_table, run_sql, write_table
 from cellar.workspace import fresh_name, fresh_path, table_path
@@ -234,6 +236,41 @@ def retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return cohort_retention(named, "CustomerID", "Date")
 
 
+def segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Named customers scored by how recently, how often and for how much they bought."""
+    named = cleansed_lines(spark, folder).where(~F.col("CustomerID").isin(GUEST_CUSTOMER, ""))
+    return customer_segments(named, "CustomerID", "Date", "InvoiceNo", "total")
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's price over time, as periods without gaps.
+
+    The price of a day is the one on most invoices of that day, the lowest on a tie.
+    """
+    price = (parse_number("UnitPrice") + 0.0).alias("price")  # turns -0.0 into 0.0
+    sales = cleansed_lines(spark, folder).select("StockCode", "Date", "InvoiceNo", price)
+    sales = sales.where("Date is not null and price is not null")
+    days = most_common_value(sales, ["StockCode", "Date"], "price", "InvoiceNo")
+    return value_periods(days, "StockCode", "Date", "price").withColumnRenamed("n_days", "selling_days")
+
+
+def matched_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that named customers returned, with the earlier sale they came from, if there is one.
+
+    A line delivered more than once counts once. Quantities that are no whole number up to a billion are
+    taken for errors.
+    """
+    lines = invoice_lines(spark, folder).where("CustomerID != ''").select(*BUSINESS_COLUMNS).distinct()
+
+    def whole(q: Column) -> Column:
+        return F.when((q == F.floor(q)) & (F.abs(q) <= 1e9) & (q != 0), q.cast("long"))
+
+    # The function of an array reads the text once for all conditions.
+    units = F.transform(F.array(parse_number("Quantity")), whole)[0].alias("units")
+    read = lines.select("CustomerID", "StockCode", invoice_time("InvoiceDate")["ts"].alias("at"), units)
+    return match_returns(read.where("at is not null and units is not null"), ["CustomerID", "StockCode"], "at", "units")
+
+
 def published_reports(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Totals, top ten customers and countries of one published sales table, read by its name."""
     name = published_sales(spark, folder, table)
@@ -418,3 +455,39 @@ RETENTION_BY_COHORT_SQL = (
     "SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, "
     "count(*) AS active, size AS cohort_size, count(*) / size AS retention FROM c JOIN s USING (cohort) GROUP BY cohort, month, size"
 )
+SEGMENTS_SQL = (
+    f"WITH s AS (SELECT * FROM ({duck.CLEANSED}) WHERE CustomerID NOT IN ('123456', '') AND Date IS NOT NULL), "
+    "c AS (SELECT CustomerID, CAST((SELECT max(Date) FROM s) - max(Date) AS INTEGER) AS recency_days, "
+    "count(DISTINCT InvoiceNo) AS invoices, round(coalesce(sum(total), 0), 2) AS revenue FROM s GROUP BY CustomerID) "
+    "SELECT *, "
+    + ", ".join(
+        f"1 + 5 * (rank() OVER (ORDER BY {order}) - 1) // count(*) OVER ()" for order in ("recency_days DESC", "invoices", "revenue")
+    )
+    + " FROM c"
+)
+PRICE_HISTORY_SQL = (
+    f"WITH n AS (SELECT StockCode, Date, {_NUM_P} AS price, count(DISTINCT InvoiceNo) AS n FROM ({duck.CLEANSED}) "
+    f"WHERE Date IS NOT NULL AND {_NUM_P} IS NOT NULL GROUP BY ALL), "
+    "d AS (SELECT StockCode, Date, price FROM n QUALIFY row_number() OVER (PARTITION BY StockCode, Date ORDER BY n DESC, price) = 1), "
+    "c AS (SELECT *, coalesce(price != lag(price) OVER w, true) AS new FROM d WINDOW w AS (PARTITION BY StockCode ORDER BY Date)), "
+    "p AS (SELECT *, count(*) FILTER (new) OVER (PARTITION BY StockCode ORDER BY Date) AS period FROM c), "
+    "g AS (SELECT StockCode, min(Date) AS valid_from, any_value(price) AS price, count(*) AS selling_days FROM p "
+    "GROUP BY StockCode, period) "
+    "SELECT StockCode, valid_from, CAST(lead(valid_from) OVER (PARTITION BY StockCode ORDER BY valid_from) - 1 AS DATE) AS valid_to, "
+    "price, selling_days FROM g"
+)
+MATCHED_RETURNS_SQL = (
+    f"WITH l AS (SELECT DISTINCT {', '.join(BUSINESS_COLUMNS)} FROM invoice_lines WHERE CustomerID != ''), "
+    f"q AS (SELECT CustomerID, StockCode, {duck.ts('InvoiceDate')} AS ts, {_NUM_Q} AS q FROM l), "
+    "e AS (SELECT CustomerID, StockCode, ts, CAST(sum(greatest(q, 0)) AS BIGINT) AS sold, CAST(sum(greatest(-q, 0)) AS BIGINT) AS back "
+    "FROM q WHERE ts IS NOT NULL AND q = floor(q) AND q != 0 AND abs(q) <= 1e9 GROUP BY ALL), "
+    "t AS (SELECT *, sum(sold) OVER w AS s, sum(back) OVER w AS r FROM e WINDOW w AS (PARTITION BY CustomerID, StockCode ORDER BY ts)), "
+    "u AS (SELECT *, greatest(max(r - s) OVER w, 0) AS lost FROM t WINDOW w AS (PARTITION BY CustomerID, StockCode ORDER BY ts)), "
+    "m AS (SELECT *, coalesce(lag(lost) OVER w, 0) AS lost_before, r - lost AS taken, coalesce(lag(r - lost) OVER w, 0) AS taken_before "
+    "FROM u WINDOW w AS (PARTITION BY CustomerID, StockCode ORDER BY ts)) "
+    "SELECT b.CustomerID, b.StockCode, a.ts AS sold_at, b.ts AS returned_at, "
+    "CAST(least(a.s, b.taken) - greatest(a.s - a.sold, b.taken_before) AS BIGINT) AS units FROM m a JOIN m b "
+    "ON a.CustomerID = b.CustomerID AND a.StockCode IS NOT DISTINCT FROM b.StockCode "
+    "AND least(a.s, b.taken) > greatest(a.s - a.sold, b.taken_before) "
+    "UNION ALL SELECT CustomerID, StockCode, NULL, ts, CAST(lost - lost_before AS BIGINT) FROM m WHERE lost > lost_before"
+)

@@ -24,6 +24,8 @@ JOBS = [
     retail.daily_revenue,
     retail.returns_by_country,
     retail.revenue_by_customer,
+    retail.price_history,
+    retail.matched_returns,
     runs.best_run_per_experiment,
     runs.latest_run_by_name,
     runs.sweep_leaderboard,
