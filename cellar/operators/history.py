@@ -56,6 +56,7 @@ def match_returns(changes: DataFrame, by: Sequence[str], at: str, units: str) ->
     No loop is needed. The returns without a sale by some time are the most by which returns have ever
     been ahead of sales. The others take sold units in order, so numbering both from the start shows
     which belong together: a stretch of numbers between two ends lies in one sale and one return.
+    Keys without a return are left out as soon as their events are in order.
     """
     by = list(by)
     key = Window.partitionBy(*by)
@@ -68,7 +69,8 @@ def match_returns(changes: DataFrame, by: Sequence[str], at: str, units: str) ->
         "sold",
         F.sum("sold").over(so_far).alias("sold_end"),
         F.sum("returned").over(so_far).alias("returned_end"),
-    )
+        F.sum("returned").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("returned_all"),
+    ).where("returned_all > 0")
     ahead = F.max(F.col("returned_end") - F.col("sold_end")).over(so_far)
     totals = totals.withColumn("lost_end", F.greatest(ahead, F.lit(0)))
     totals = totals.withColumn("matched_end", F.col("returned_end") - F.col("lost_end"))
@@ -83,14 +85,14 @@ def match_returns(changes: DataFrame, by: Sequence[str], at: str, units: str) ->
     sale = F.when(F.col("sold") > 0, F.struct(F.col("sold_end").alias("end"), F.col("at").alias("sold_at"), no_time.alias("returned_at")))
     back = F.when(F.col("matched") > 0, F.struct(F.col("matched_end").alias("end"), no_time.alias("sold_at"), F.col("at").alias("returned_at")))
     ends = totals.select(*by, F.inline(F.array_compact(F.array(sale, back))))
-    ends = ends.groupBy(*by, "end").agg(F.max("sold_at").alias("sold_at"), F.max("returned_at").alias("returned_at"))
     # Seen from the last number, the latest end passed is that of the sale or return a number lies in.
+    # A sale and a return with the same end see each other, and one of them has no numbers of its own.
     backwards = key.orderBy(F.col("end").desc())
-    passed = backwards.rowsBetween(Window.unboundedPreceding, 0)
+    passed = backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = ends.select(
         *by,
         F.last("sold_at", ignorenulls=True).over(passed).alias("sold_at"),
         F.last("returned_at", ignorenulls=True).over(passed).alias("returned_at"),
         (F.col("end") - F.coalesce(F.lead("end").over(backwards), F.lit(0))).alias("units"),
     )
-    return stretches.where("returned_at is not null").unionByName(unmatched)
+    return stretches.where("returned_at is not null and units > 0").unionByName(unmatched)

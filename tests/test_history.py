@@ -78,6 +78,14 @@ def test_returns_example(spark):
     assert matched(spark, changes) == {("x", None, day[0]): 2, ("x", day[1], day[4]): 5, ("x", day[3], day[4]): 1}
 
 
+def test_ordered_returns_are_not_aggregated_again(spark):
+    """Each aggregation in the stage that orders the events takes memory of its own."""
+    changes = spark.createDataFrame([("x", START, 1)], "item string, at timestamp, units long")
+    plan = match_returns(changes, ["item"], "at", "units")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2  # one for each side of the union
+    assert "returned_all" in plan
+
+
 def test_returns_equal_settling_unit_by_unit(spark):
     rng = random.Random(7)
     changes = [
