@@ -34,7 +34,7 @@ from cellar.operators.report import count_rows, preview, revenue_by, sort_by, to
 from cellar.operators.segments import customer_segments
 from cellar.plans import duck
 from cellar.sources.tables import describe_table, read_table, register_table, run_sql, write_table
-from cellar.workspace import fresh_name, fresh_path, table_path
+from cellar.workspace import fresh_name, fresh_path, stored, table_path
 
 # Business columns of a landed invoice line, in file order.
 BUSINESS_COLUMNS = [
@@ -208,11 +208,15 @@ def returns_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that another file had brought before, with that file and when it landed.
 
-    Two rows hold the same line if all business columns are equal. The earliest delivery is found by
-    an aggregate, so many copies of one line collapse inside each task.
+    Two rows hold the same line if all business columns are equal. Hashes show which lines may occur more than
+    once, and only these are compared. The earliest delivery is found by an aggregate, so many copies of one
+    line collapse inside each task.
     """
     lines = invoice_lines(spark, folder)
     business = [c for c in lines.columns if c not in ("source_file", "ingested_at")]
+    hashed = lines.withColumn("_hash", F.xxhash64(*business))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    lines = stored(hashed.join(repeated, "_hash", "left_semi").drop("_hash"), "repeated-lines")
     first = lines.groupBy(*business).agg(F.min(F.struct("ingested_at", "source_file")).alias("first")).alias("f")
     same = F.lit(True)
     for c in business:

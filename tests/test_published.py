@@ -72,6 +72,15 @@ def test_redelivered_lines_name_their_first_file(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == [("A", "day2", "day1", 1), ("A", "day3", "day1", 1), ("B", "day2", "day1", 2)]
 
 
+def test_only_lines_that_occur_again_are_compared(spark, small, monkeypatch):
+    kept, store = [], retail.stored
+    monkeypatch.setattr(retail, "stored", lambda df, name: kept.append(store(df, name)) or kept[-1])
+    retail.redelivered_lines(spark, small)
+    lines = retail.invoice_lines(spark, small)
+    copies = lines.groupBy(*retail.BUSINESS_COLUMNS).count().where("count > 1").agg(F.sum("count")).first()[0]
+    assert kept[0].count() == copies < lines.count()
+
+
 def test_every_line_passes_or_is_quarantined(spark, small):
     lines = retail.invoice_lines(spark, small)
     passing, quarantined = retail.split_by_validation(spark, small)
