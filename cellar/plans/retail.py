@@ -329,16 +329,17 @@ def quantity_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_by_validation(spark: SparkSession, folder: str, path: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Store all lines by whether they can be read; returns (passing, quarantined) lines.
+    """Store all lines with their checks, and those that fail in a table of their own; returns (passing, quarantined).
 
-    The lines are scanned and checked once. Each side then reads its own part of the stored table.
-    Passing lines are unchanged, quarantined ones carry their reasons.
+    The lines are scanned and checked once, and written in the order they come in. Passing lines are
+    unchanged, quarantined ones carry their reasons.
     """
     checked = check_lines(invoice_lines(spark, folder))
     path = path or fresh_path(spark, "validated_lines")
-    write_table(checked, path, partition_by=["readable"])
-    table = spark.read.schema(checked.schema).parquet(path)
-    return table.where("readable").drop("readable", "reasons"), table.where("not readable").drop("readable")
+    write_table(checked, f"{path}/checked")
+    table = read_table(spark, f"{path}/checked")
+    write_table(table.where("not readable").drop("readable"), f"{path}/quarantine")
+    return table.where("readable").drop("readable", "reasons"), read_table(spark, f"{path}/quarantine")
 
 
 def quarantine_lines(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

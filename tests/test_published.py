@@ -81,6 +81,13 @@ def test_only_lines_that_occur_again_are_compared(spark, small, monkeypatch):
     assert kept[0].count() == copies < lines.count()
 
 
+def test_quarantined_lines_have_a_table_of_their_own(spark, small, tmp_path):
+    _, quarantined = retail.split_by_validation(spark, small, str(tmp_path / "lines"))
+    table = spark.read.parquet(str(tmp_path / "lines" / "quarantine"))
+    assert table.columns == quarantined.columns
+    assert table.count() == quarantined.count() == retail.check_lines(retail.invoice_lines(spark, small)).where("not readable").count()
+
+
 def test_every_line_passes_or_is_quarantined(spark, small):
     lines = retail.invoice_lines(spark, small)
     passing, quarantined = retail.split_by_validation(spark, small)
