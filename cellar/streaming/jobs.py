@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cellar.operators.clean import clean_transactions
-from cellar.operators.models import score
+from cellar.operators.models import Model, score
 
 # Landed invoice lines: every business column as text, plus where and when the line landed.
 LANDING_SCHEMA = T.StructType(
@@ -68,11 +67,13 @@ def append_once(batch: DataFrame, number: int, table_path: str, staging: str) ->
             _move(store, status.getPath(), path(table, name))
 
 
-def _sink(stream: DataFrame, table_path: str, checkpoint: str, once: bool) -> StreamingQuery:
-    """Append every micro-batch once to a plain Parquet table, so rows published before stay readable."""
+def _sink(
+    stream: DataFrame, change: Callable[[DataFrame], DataFrame], table_path: str, checkpoint: str, once: bool
+) -> StreamingQuery:
+    """Change every micro-batch and append it once to a plain Parquet table, so rows published before stay readable."""
 
     def append(batch: DataFrame, number: int) -> None:
-        append_once(batch, number, table_path, f"{checkpoint.rstrip('/')}-staged")
+        append_once(change(batch), number, table_path, f"{checkpoint.rstrip('/')}-staged")
 
     writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -103,14 +104,14 @@ def ingest_invoices(
     the query keeps running. The table may hold published rows already; they stay.
     """
     lines = _source(spark, landing, schema, fmt, files_per_batch)
-    return _sink(clean_transactions(lines), table_path, checkpoint, once)
+    return _sink(lines, clean_transactions, table_path, checkpoint, once)
 
 
 def score_arrivals(
     spark: SparkSession,
     landing: str,
     schema: T.StructType,
-    model: PipelineModel,
+    model: Model,
     features: Sequence[str],
     table_path: str,
     checkpoint: str,
@@ -120,4 +121,4 @@ def score_arrivals(
 ) -> StreamingQuery:
     """Score samples as they arrive with one fixed model and append them with their prediction."""
     arrivals = _source(spark, landing, schema, fmt, files_per_batch)
-    return _sink(score(arrivals, model, features), table_path, checkpoint, once)
+    return _sink(arrivals, lambda batch: score(batch, model, features), table_path, checkpoint, once)
