@@ -228,7 +228,7 @@ def count_links(docs: DataFrame, byte_bpe_file: str, piece_file: str, slice_size
     numbers = "n_a array<long>, n_b array<long>, n_groups array<long>"
     schema = f"doc_ids array<{kind}>, {numbers}, digests array<string>, pairs array<long>, holders array<long>"
     made = docs.select("doc_id", "text").mapInArrow(measure, ", ".join([schema, *(f"{name} binary" for name in INDEXES)]))
-    measured = stored(made.withColumn("slice", F.monotonically_increasing_id()), "aligned-slices")
+    measured = stored(made.withColumn("slice", F.monotonically_increasing_id()), "aligned-slices", rows_at_once=4)
 
     held = measured.select("slice", F.posexplode(F.arrays_zip("pairs", "holders")).alias("at", "held"))
     held = held.select("slice", "at", F.col("held.pairs").alias("pair"), F.col("held.holders").alias("holders"))

@@ -6,11 +6,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cellar import workspace
 from cellar.llm import alignment, mixing, phrases
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -169,3 +171,18 @@ def test_aligned_tokens_equal_brute_force(docs, none):
     spelled = Counter(map(tuple, alignment.align_texts(docs, BYTE_BPE, PIECES).collect()))
     assert spelled == Counter((row[0], row[-1]) for row in texts)
     assert alignment.count_links(none, BYTE_BPE, PIECES).isEmpty()
+
+
+def test_few_aligned_slices_are_held_at_once(docs, monkeypatch):
+    """A slice takes megabytes, so a task must not write or read all of its slices together."""
+    kept = []
+
+    def stored(*args, **options):
+        kept.append(workspace.stored(*args, **options))
+        return kept[-1]
+
+    monkeypatch.setattr(alignment, "stored", stored)
+    alignment.count_links(docs.coalesce(1), BYTE_BPE, PIECES, slice_size=500)
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in kept[0].inputFiles()]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert sum(groups) > 20 and max(groups) <= 4
