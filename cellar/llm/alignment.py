@@ -1,8 +1,8 @@
 """Align the tokens of two tokenizers over the same texts, and count which tokens correspond.
 
-Both tokenizers cut a text into runs of bytes. Each one's ends are kept in a dictionary from end to token
-count. The ends that both hold, sorted, cut the two id lists into groups that cover the same bytes, and
-inside a group every pair of overlapping tokens is a link.
+Both tokenizers cut a text into runs of bytes. Each one's ends are marked among the bytes. Where both have
+a mark, the two id lists are cut into groups that cover the same bytes, and inside a group every pair of
+overlapping tokens is a link.
 
 Neither vocabulary has a token that goes on after a space inside it, so words parted by a single space
 are aligned alone, and only once for all texts of a slice, a run of texts of bounded length. A slice also
@@ -30,7 +30,7 @@ from cellar.llm.bpe import slices
 from cellar.workspace import stored
 
 SPACE = "▁"
-SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")  # the space comes first, as searching for it is fast
 
 
 @dataclass
@@ -97,12 +97,13 @@ class Aligner:
         a, b = (np.fromiter(chain.from_iterable(lists), np.int64) for lists in (a_lists, b_lists))
         a_ends, b_ends = np.cumsum(self.a_bytes[a]), np.cumsum(self.b_bytes[b])
 
-        a_upto, b_upto = (dict(zip(ends.tolist(), count(1))) for ends in (a_ends, b_ends))
-        common = sorted(a_upto.keys() & b_upto.keys())
-        a_cuts, b_cuts = (np.fromiter(map(upto.__getitem__, common), np.int64) for upto in (a_upto, b_upto))
+        a_marks, b_marks = np.zeros((2, max(a_ends[-1:].sum(), b_ends[-1:].sum()) + 1), bool)
+        a_marks[a_ends] = b_marks[b_ends] = True
+        common = np.flatnonzero(a_marks & b_marks)
+        a_cuts, b_cuts = (np.searchsorted(ends, common, "right") for ends in (a_ends, b_ends))
 
         # Within a group, every end of either tokenizer closes the overlap of one token with another.
-        closed = np.union1d(a_ends, b_ends)
+        closed = np.flatnonzero(a_marks | b_marks)
         links = a[np.searchsorted(a_ends, closed)] << 32 | b[np.searchsorted(b_ends, closed)]
 
         # A group is written as its A ids, then its B ids.
@@ -120,7 +121,7 @@ class Aligner:
             spelled[i] = None
 
         piece_ends = np.append(0, np.cumsum(_sums(self.a_bytes[a], np.append(0, np.cumsum(a_sizes)))))
-        groups = np.searchsorted(np.array(common, np.int64), piece_ends, "right")
+        groups = np.searchsorted(common, piece_ends, "right")
         sizes = np.stack([a_sizes, b_sizes, np.diff(groups)], 1)
         return Aligned(sizes, spelled, links, np.searchsorted(closed, piece_ends, "right"))
 
@@ -144,10 +145,10 @@ class Aligner:
             for pieces in parted
         ]
         owner = np.repeat(np.arange(len(texts)), np.diff(text_ends))
-        owner, piece = np.divmod(np.unique(owner * max(len(number), 1) + text_pieces), max(len(number), 1))
+        owner, piece = np.divmod(_distinct(owner * max(len(number), 1) + text_pieces), max(len(number), 1))
         spans = np.diff(found.ends)[piece]
         at = np.arange(spans.sum()) + np.repeat(found.ends[piece] - np.cumsum(spans) + spans, spans)
-        held = np.unique(np.repeat(owner, spans) * max(len(pairs), 1) + piece_links[at])
+        held = _distinct(np.repeat(owner, spans) * max(len(pairs), 1) + piece_links[at])
         return {
             "sizes": _sums(found.sizes[text_pieces], text_ends),
             "digests": digests,
@@ -160,6 +161,12 @@ class Aligner:
         }
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct numbers in order; sorting them takes less time than the hash table of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sums of the rows of ``values`` between consecutive ends."""
     totals = np.concatenate([np.zeros((1, *values.shape[1:]), np.int64), np.cumsum(values, 0, dtype=np.int64)])
